@@ -3,6 +3,7 @@
 from promiselens.functions.columns import (
     clean_date,
     digits_only,
+    mean_half_even,
     norm_two_sided_p,
     pct,
     ratio,
@@ -13,11 +14,14 @@ from promiselens.functions.columns import (
     title_case,
     trimmed,
 )
+from promiselens.functions.ordering import number_rows
 
 __all__ = [
     "clean_date",
     "digits_only",
+    "mean_half_even",
     "norm_two_sided_p",
+    "number_rows",
     "pct",
     "ratio",
     "round_half_even",

@@ -104,3 +104,17 @@ def text_list(*items: tuple) -> Column:
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(label)) for cond, label in items]),
         lambda x: x.isNotNull(),
     )
+
+
+def mean_half_even(units_sum, n, scale: int) -> Column:
+    """Exact mean of values that carry ``scale`` decimals, rounded half-even to ``scale``.
+
+    ``units_sum`` is the sum of the values in units of 10^-scale (an integer),
+    so the division and the tie-break happen in integer arithmetic and do not
+    depend on the order in which partial sums were combined.
+    """
+    s, d = _col(units_sum).cast("bigint"), _col(n).cast("bigint")
+    q = F.floor(s / d).cast("bigint")
+    r = s - q * d
+    rounded = F.when(r * 2 > d, q + 1).when(r * 2 < d, q).otherwise(F.when(q % 2 == 0, q).otherwise(q + 1))
+    return F.when(d > 0, rounded.cast("double") / F.lit(10.0 ** scale))
