@@ -15,11 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "timestamp": T.TimestampType(),
+}
+
+
 def _schema(spec: str) -> T.StructType:
+    """A nullable struct from ``"name type, ..."`` (types of ``_TYPES`` only)."""
     fields = []
     for item in spec.split(","):
         name, type_name = item.split()
-        fields.append(T.StructField(name, T._parse_datatype_string(type_name), True))
+        fields.append(T.StructField(name, _TYPES[type_name], True))
     return T.StructType(fields)
 
 
