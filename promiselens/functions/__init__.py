@@ -14,9 +14,11 @@ from promiselens.functions.columns import (
     title_case,
     trimmed,
 )
+from promiselens.functions.joins import attach_single_row
 from promiselens.functions.ordering import number_rows
 
 __all__ = [
+    "attach_single_row",
     "clean_date",
     "digits_only",
     "mean_half_even",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promiselens.functions import clean_date, digits_only, sha256_hex, text_list, title_case
+from promiselens.functions import attach_single_row, clean_date, digits_only, sha256_hex, text_list, title_case
 from promiselens.settings import (
     DATE_COLUMNS,
     DEFAULT,
@@ -104,11 +104,11 @@ def amount_fences(latest: DataFrame, settings: Settings = DEFAULT, approximate:
     q = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumn(
         "upper_fence", F.col("q3") + F.lit(settings.outlier_iqr_multiplier) * F.col("iqr")
     )
-    counts = latest.crossJoin(F.broadcast(q.select("upper_fence"))).agg(
+    counts = attach_single_row(latest, q.select("upper_fence")).agg(
         F.count(F.when(amount > F.col("upper_fence"), 1)).alias("n_high_value"),
         F.count(F.when(amount > settings.entry_error_amount, 1)).alias("n_entry_error"),
     )
-    return q.crossJoin(counts).select(
+    return attach_single_row(q, counts).select(
         "q1", "q3", "iqr", "upper_fence", "n_high_value", "n_entry_error", "n"
     )
 
@@ -159,7 +159,7 @@ def clean_latest(latest: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     provenance literal ``data_confidence_core``.
     """
     fence = _upper_fence(latest, settings)
-    df = latest.crossJoin(F.broadcast(fence))
+    df = attach_single_row(latest, fence)
     parsed = {c: clean_date(c) for c in DATE_COLUMNS}
     pin = F.trim("customer_pincode")
     pin_ok = digits_only("customer_pincode", 6)
@@ -222,7 +222,7 @@ def dq_flag_counts(ledger: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     flags = clean_latest(survivors, settings).agg(
         *[F.count(F.when(F.array_contains(F.split("dq_flags", ";"), f), 1)).alias(f) for f in DQ_FLAGS]
     )
-    wide = rows.crossJoin(flags)
+    wide = attach_single_row(rows, flags)
     measures = ["rows_in", "rows_out", "duplicates_removed", *DQ_FLAGS, *[f"{c}_unparsed" for c in DATE_COLUMNS]]
     return wide.select(
         F.explode(

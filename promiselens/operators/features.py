@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promiselens.functions import stable_hash_int, title_case
+from promiselens.functions import attach_single_row, stable_hash_int, title_case
 from promiselens.settings import (
     CARRIER_CUMULATIVE_WEIGHTS,
     CARRIERS,
@@ -119,7 +119,8 @@ def build_features(
     if zone_distance is not None:
         zones = zone_distance.select(f("zone").alias("_zone"), f("base_km").alias("_base_km"))
         default_km = zone_distance.where(f("zone") == ORIGIN_ZONE).select(f("base_km").alias("_default_km"))
-        df = df.join(zones, df["dest_zone"] == zones["_zone"], "left").drop("_zone").crossJoin(default_km)
+        df = df.join(zones, df["dest_zone"] == zones["_zone"], "left").drop("_zone")
+        df = attach_single_row(df, default_km)
         base = (
             F.when(f("lane_class") == "Local", F.lit(15.0))
             .when((f("lane_class") == "Metro") & (f("dest_zone") == ORIGIN_ZONE), F.lit(160.0))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promiselens.functions import mean_half_even, number_rows, text_list
+from promiselens.functions import attach_single_row, mean_half_even, number_rows, text_list
 from promiselens.settings import DEFAULT, Settings
 
 PRIORITIES = ("P1 - Urgent", "P2 - High", "P3 - Standard")
@@ -73,8 +73,9 @@ def ndr_recovery_queue(features: DataFrame, rates: DataFrame, settings: Settings
     queue = (
         queue.join(pair, (f("ndr_reason") == f("_r1")) & (f("attempt_number") == f("_a1")), "left")
         .join(reason, f("ndr_reason") == f("_r2"), "left")
-        .crossJoin(F.broadcast(overall))
+        
     )
+    queue = attach_single_row(queue, overall)
     p = F.bround(F.coalesce(f("_pair_rate"), f("_reason_rate"), f("_global_rate")), 3)
     basis = (
         F.when(f("_pair_rate").isNotNull(), F.lit("empirical"))
@@ -252,7 +253,9 @@ def ndr_care_digest(routed: DataFrame, settings: Settings = DEFAULT) -> DataFram
 
     def top3(col: str) -> DataFrame:
         counts = routed.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-        return counts.agg(
+        # the three largest groups are found per partition first (top-k), then merged
+        top = counts.orderBy(f("n").desc(), f(col).asc_nulls_last()).limit(3)
+        return top.agg(
             F.slice(F.sort_array(F.collect_list(F.struct((-f("n")).alias("k"), f(col).alias("v"), f("n").alias("n")))), 1, 3).alias(f"top_{col}")
         )
 
@@ -264,7 +267,7 @@ def ndr_care_digest(routed: DataFrame, settings: Settings = DEFAULT) -> DataFram
         F.count(F.when(f("channel") == IVR, 1)).alias("ivr_calls"),
         F.count(F.when(f("also_whatsapp"), 1)).alias("whatsapp"),
     )
-    df = totals.crossJoin(top3("ndr_reason")).crossJoin(top3("lane_class"))
+    df = attach_single_row(attach_single_row(totals, top3("ndr_reason")), top3("lane_class"))
 
     def listing(col: str) -> Column:
         return F.array_join(F.transform(f(col), lambda s: F.concat(s["v"], F.lit(" ("), s["n"].cast("string"), F.lit(")"))), ", ")

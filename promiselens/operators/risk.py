@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promiselens.functions import stable_hash_int
+from promiselens.functions import attach_single_row, stable_hash_int
 from promiselens.settings import DEFAULT, Settings
 
 OUTCOME_CLASSES = ("Delivered On-Time", "Delivered Late", "RTO", "Lost")
@@ -98,11 +98,10 @@ def attach_rates(df: DataFrame, rates: DataFrame) -> DataFrame:
     lane = rates.where(f("key_type") == "lane_class").select(
         f("key_value").alias("_lk"), f("edd_rate").alias("_l_edd"), f("ndr_rate").alias("_l_ndr")
     )
+    # the global row is unique (the empty grouping set)
     overall = rates.where(f("key_type") == "global").select(f("edd_rate").alias("_g_edd"), f("ndr_rate").alias("_g_ndr"))
-    out = (
-        df.join(carrier, f("carrier") == f("_ck"), "left")
-        .join(lane, f("lane_class") == f("_lk"), "left")
-        .crossJoin(F.broadcast(overall))
+    out = attach_single_row(
+        df.join(carrier, f("carrier") == f("_ck"), "left").join(lane, f("lane_class") == f("_lk"), "left"), overall
     )
     return out.select(
         *df.columns,
@@ -157,6 +156,8 @@ def fit_outcome_model(train: DataFrame, settings: Settings = DEFAULT, num_trees:
     forest = RandomForestClassifier(
         featuresCol="outcome_features", labelCol="outcome_index", weightCol="_w", numTrees=num_trees,
         maxDepth=max_depth, minInstancesPerNode=5, maxBins=64, seed=settings.seed,
+        # node ids cached between levels and larger node groups: fewer passes over the data per tree level
+        cacheNodeIds=True, maxMemoryInMB=1024,
         predictionCol="outcome_prediction", probabilityCol="outcome_probability", rawPredictionCol="outcome_raw",
     )
     return Pipeline(stages=[_indexer("idx"), assembler, forest]).fit(data)
@@ -243,7 +244,7 @@ def evaluate_outcome(models: RiskModels, rows: DataFrame) -> DataFrame:
         F.count(F.when(F.col("split") == "test", 1)).cast("double").alias("test_rows"),
     )
     accuracy = test.agg(F.avg((F.col("outcome_prediction") == F.col("outcome_index")).cast("double")).alias("accuracy"))
-    wide = accuracy.crossJoin(counts).withColumn("auc_not_on_time", F.lit(float(auc)))
+    wide = attach_single_row(accuracy, counts).withColumn("auc_not_on_time", F.lit(float(auc)))
     return _metric_rows(wide, ["accuracy", "auc_not_on_time", "train_rows", "test_rows"])
 
 
@@ -303,7 +304,7 @@ def feature_importance(models: RiskModels, spark) -> DataFrame:
     rows = list(zip(sources, importances))  # one entry per assembled input column
     df = spark.createDataFrame(rows, "feature string, importance double")
     total = df.agg(F.sum("importance").alias("_t"))
-    return df.crossJoin(total).select(
+    return attach_single_row(df, total).select(
         "feature", F.when(F.col("_t") > 0, F.col("importance") / F.col("_t")).otherwise(F.lit(0.0)).alias("importance")
     )
 
