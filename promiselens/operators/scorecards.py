@@ -37,6 +37,10 @@ def _known_transit() -> Column:
     return F.col("is_delivered") & F.col("transit_actual_days").isNotNull()
 
 
+# Width of the order_id ranges that bound the row ranking of the lane trend.
+_ID_RANGE = 1 << 20
+
+
 def lane_trend(features: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Early-half vs late-half adherence of each lane's closed shipments.
 
@@ -76,11 +80,19 @@ def lane_trend(features: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         & (F.col("lane_class") == F.col("_lane"))
         & F.col("order_date").eqNullSafe(F.col("_date"))
     )
+    # Inside the boundary date the first ``take`` rows by order_id are early. A hot lane can put
+    # very many rows on one date, so order_ids are cut into ranges of _ID_RANGE consecutive ids
+    # (order_id is unique per shipment, so a range holds at most _ID_RANGE rows): a running sum
+    # over the per-range counts places whole ranges, and rows are ranked only within one range.
     split_rows = closed.join(boundary, cond, "inner").select(
-        *LANE, "order_id", "is_delivered", "edd_met", "take"
+        *LANE, "order_id", "is_delivered", "edd_met", "take", F.floor(F.col("order_id") / _ID_RANGE).alias("_range")
     )
-    rank = F.row_number().over(Window.partitionBy(*LANE).orderBy("order_id"))
-    split_rows = split_rows.withColumn("early", rank <= F.col("take"))
+    ranges = split_rows.groupBy(*LANE, "_range").agg(F.count(F.lit(1)).alias("_range_rows"))
+    prior = Window.partitionBy(*LANE).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("_range_before", F.coalesce(F.sum("_range_rows").over(prior), F.lit(0)))
+    split_rows = split_rows.join(ranges, [*LANE, "_range"], "inner")
+    rank = F.row_number().over(Window.partitionBy(*LANE, "_range").orderBy("order_id"))
+    split_rows = split_rows.withColumn("early", F.col("_range_before") + rank <= F.col("take"))
     split_parts = split_rows.groupBy(*LANE, "early").agg(
         F.count(F.lit(1)).alias("rows"),
         _count_if(F.col("is_delivered")).alias("delivered"),
