@@ -59,13 +59,16 @@ def latest_versions(ledger: DataFrame, keep_null_id: bool = False) -> DataFrame:
     rows without an order_id form one extra group (used for row accounting).
     """
     others = [c for c in ledger.columns if c != "order_id"]
+    # One max_by per column rather than one over a struct of all columns: ingest_seq never
+    # repeats, so every column comes from the same version, and the optimizer can drop the
+    # aggregates (and scan columns) a query does not use, such as the personal-data text.
     grouped = ledger.groupBy("order_id").agg(
-        F.max_by(F.struct(*others), F.col("ingest_seq")).alias("_latest"),
+        *[F.max_by(c, "ingest_seq").alias(c) for c in others],
         F.count(F.lit(1)).alias("versions"),
     )
     if not keep_null_id:
         grouped = grouped.where(F.col("order_id").isNotNull())
-    return grouped.select("order_id", *[F.col("_latest." + c).alias(c) for c in others], "versions")
+    return grouped.select("order_id", *others, "versions")
 
 
 def duplicate_survivors(ledger: DataFrame) -> DataFrame:

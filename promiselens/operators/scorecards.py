@@ -18,6 +18,12 @@ from promiselens.settings import DEFAULT, Settings
 
 LANE = ["customer_city", "lane_class"]
 
+# The feature columns every lane and carrier operator here (and padding, mix, watchlist) reads.
+LANE_INPUTS = (
+    "order_id", "customer_city", "lane_class", "carrier", "order_date", "is_open", "is_delivered", "edd_met",
+    "is_rto", "is_lost", "has_ndr", "ndr_reason", "is_cod", "transit_actual_days", "carrier_sla_breach",
+)
+
 
 def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, 1))

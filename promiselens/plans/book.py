@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from promiselens.operators import cleaning, features
@@ -21,6 +22,7 @@ class ShipmentBook:
         self.spark = spark
         self.settings = settings
         self.tables = Tables(spark, data_dir)
+        self._narrow: dict[tuple[str, ...], DataFrame] = {}
 
     @cached_property
     def latest(self) -> DataFrame:
@@ -33,5 +35,19 @@ class ShipmentBook:
 
     @cached_property
     def features(self) -> DataFrame:
+        """The per-shipment feature table as a lazy plan (pruned to what each query reads)."""
         t = self.tables
         return features.build_features(self.clean, t.sla_policy, t.zone_distance, t.ndr_codes, self.settings)
+
+    def narrow(self, columns: tuple[str, ...]) -> DataFrame:
+        """Only ``columns`` of the feature table, persisted (memory, spilling to disk).
+
+        For queries that read the features from several branches (scorecard, trend,
+        transit histogram, dominant carrier): the ledger is scanned for just the
+        columns these need and de-duplicated once, and the cache stays narrow. A lost
+        block is rebuilt from its lineage.
+        """
+        key = tuple(columns)
+        if key not in self._narrow:
+            self._narrow[key] = self.features.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._narrow[key]

@@ -9,8 +9,8 @@ from promiselens.plans.book import ShipmentBook
 
 
 def _padding(book: ShipmentBook) -> tuple[DataFrame, DataFrame]:
-    scorecard = scorecards.lane_scorecard(book.features, book.settings)
-    histogram = padding.transit_histogram(book.features)
+    scorecard = scorecards.lane_scorecard(book.narrow(scorecards.LANE_INPUTS), book.settings)
+    histogram = padding.transit_histogram(book.narrow(scorecards.LANE_INPUTS))
     recs = padding.padding_recommendations(scorecard, histogram, book.tables.sla_policy, book.settings)
     return recs, histogram
 
@@ -40,10 +40,10 @@ def carrier_mix_ztest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
-    scorecard = scorecards.lane_scorecard(book.features, book.settings)
-    histogram = padding.transit_histogram(book.features)
+    scorecard = scorecards.lane_scorecard(book.narrow(scorecards.LANE_INPUTS), book.settings)
+    histogram = padding.transit_histogram(book.narrow(scorecards.LANE_INPUTS))
     recs = padding.padding_recommendations(scorecard, histogram, book.tables.sla_policy, book.settings)
-    dominant = scorecards.dominant_carrier(book.features)
+    dominant = scorecards.dominant_carrier(book.narrow(scorecards.LANE_INPUTS))
     return carrier_mix.carrier_watchlist(scorecard, recs, dominant, book.settings).select(
         "customer_city", "lane_class", "reasons", "dominant_carrier", "share_pct", "carrier_adherence_pct",
         "gap_pp", "improve_by",

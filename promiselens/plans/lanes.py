@@ -10,7 +10,7 @@ from promiselens.plans.book import ShipmentBook
 
 def lane_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
-    return scorecards.lane_scorecard(book.features, book.settings).select(
+    return scorecards.lane_scorecard(book.narrow(scorecards.LANE_INPUTS), book.settings).select(
         "customer_city", "lane_class", "volume", "delivered", "edd_adherence_pct", "avg_transit_days",
         "p90_transit_days", "ndr_rate_pct", "rto_rate_pct", "lost_rate_pct", "health_score", "lane_status",
     )
@@ -18,7 +18,7 @@ def lane_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lane_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
-    return scorecards.lane_trend(book.features, book.settings)
+    return scorecards.lane_trend(book.narrow(scorecards.LANE_INPUTS), book.settings)
 
 
 def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +30,11 @@ def carrier_lane_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dominant_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorecards.dominant_carrier(ShipmentBook(spark, data_dir).features)
+    return scorecards.dominant_carrier(ShipmentBook(spark, data_dir).narrow(scorecards.LANE_INPUTS))
 
 
 def lane_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorecards.lane_root_cause(ShipmentBook(spark, data_dir).features)
+    return scorecards.lane_root_cause(ShipmentBook(spark, data_dir).narrow(scorecards.LANE_INPUTS))
 
 
 def approx_lane_p90_transit(spark: SparkSession, data_dir: str) -> DataFrame:
