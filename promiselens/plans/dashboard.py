@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promiselens.operators import dashboard, headline, remittance
 from promiselens.plans.book import ShipmentBook
+from promiselens.plans.outputs import writes
 
 
 def weekly_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,7 @@ def lane_class_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.lane_class_open_backlog(book.features, book.settings)
 
 
+@writes()
 def cod_remittance_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
     return remittance.cod_remittance_queue(book.features, book.settings).select(
@@ -45,11 +47,13 @@ def cod_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return remittance.cod_totals(remittance.cod_remittance_queue(book.features, book.settings))
 
 
+@writes(record=True)
 def kpi_core(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
     return headline.kpi_core(book.features, book.settings)
 
 
+@writes()
 def reconcile_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
     return headline.reconcile_control_totals(book.features, book.tables.control_totals)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promiselens.operators import carrier_mix, padding, scorecards
 from promiselens.plans.book import ShipmentBook
+from promiselens.plans.outputs import writes
 
 
 def _padding(book: ShipmentBook) -> tuple[DataFrame, DataFrame]:
@@ -15,6 +16,7 @@ def _padding(book: ShipmentBook) -> tuple[DataFrame, DataFrame]:
     return recs, histogram
 
 
+@writes()
 def padding_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     recs, _ = _padding(ShipmentBook(spark, data_dir))
     return recs.select(
@@ -33,11 +35,13 @@ def padding_rationale(spark: SparkSession, data_dir: str) -> DataFrame:
     return padding.padding_rationale(recs, padding.padding_backtest(recs, histogram))
 
 
+@writes()
 def carrier_mix_ztest(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
     return carrier_mix.carrier_mix_ztest(scorecards.carrier_lane_scorecard(book.features), book.settings)
 
 
+@writes()
 def carrier_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
     scorecard = scorecards.lane_scorecard(book.narrow(scorecards.LANE_INPUTS), book.settings)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promiselens.operators import scorecards
 from promiselens.plans.book import ShipmentBook
+from promiselens.plans.outputs import writes
 
 
+@writes()
 def lane_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
     return scorecards.lane_scorecard(book.narrow(scorecards.LANE_INPUTS), book.settings).select(
@@ -21,6 +23,7 @@ def lane_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.lane_trend(book.narrow(scorecards.LANE_INPUTS), book.settings)
 
 
+@writes()
 def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.carrier_scorecard(ShipmentBook(spark, data_dir).features)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promiselens.operators import ndr
 from promiselens.plans.book import ShipmentBook
+from promiselens.plans.outputs import writes
 
 
 def routed_queue(book: ShipmentBook) -> DataFrame:
@@ -19,6 +20,7 @@ def reattempt_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ndr.reattempt_rates(ShipmentBook(spark, data_dir).features)
 
 
+@writes()
 def ndr_recovery_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
     queue = ndr.ndr_recovery_queue(book.features, ndr.reattempt_rates(book.features), book.settings)
@@ -34,16 +36,19 @@ def ndr_channel_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@writes()
 def ndr_consolidated_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ndr.ndr_consolidated_report(routed_queue(ShipmentBook(spark, data_dir)))
 
 
+@writes()
 def ivr_call_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return ndr.ivr_call_sheet(routed_queue(ShipmentBook(spark, data_dir))).select(
         "call_order", "order_id", "lookup_key", "awb", "channel", "priority", "ndr_reason", "attempt_number"
     )
 
 
+@writes(partition_by=("outreach_channel",))
 def pending_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return ndr.pending_by_channel(routed_queue(ShipmentBook(spark, data_dir)))
 

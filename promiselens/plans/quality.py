@@ -3,17 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from promiselens.operators import cleaning
 from promiselens.plans.book import ShipmentBook
+from promiselens.plans.outputs import output_dir, writes
+from promiselens.sources.sinks import write_table
 
 
 def ingest_raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw ledger row with its quarantine reason (null when accepted)."""
+    """Every raw ledger row with its quarantine reason (null when accepted).
+
+    Reading checks the column contract (a missing column fails with its name);
+    accepted rows and quarantined rows (with ``reject_reason``) are written as
+    two tables, and the returned listing is read back from them.
+    """
     tagged = cleaning.ingest_raw_ledger(ShipmentBook(spark, data_dir).tables.ledger)
-    return tagged.select("order_id", "ingest_seq", "order_date", "current_status", "reject_reason")
+    accepted, quarantined = cleaning.split_accepted(tagged)
+    path = output_dir(spark, "ingest_raw_ledger")
+    kept = write_table(accepted, f"{path}/accepted").withColumn("reject_reason", F.lit(None).cast("string"))
+    rejected = write_table(quarantined, f"{path}/quarantine")
+    columns = ["order_id", "ingest_seq", "order_date", "current_status", "reject_reason"]
+    return kept.select(*columns).unionByName(rejected.select(*columns))
 
 
+@writes()
 def clean_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned shipments, one per order id, without personal data."""
     return ShipmentBook(spark, data_dir).clean.select(
@@ -27,6 +41,7 @@ def duplicate_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.duplicate_survivors(ShipmentBook(spark, data_dir).tables.ledger)
 
 
+@writes(record=True)
 def dq_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row accounting and per-flag counts of the cleaning step."""
     book = ShipmentBook(spark, data_dir)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from promiselens.operators import features
 from promiselens.plans.book import ShipmentBook
+from promiselens.plans.outputs import writes
 
 
+@writes()
 def build_shipment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipment feature table that every scorecard and queue reads."""
     return ShipmentBook(spark, data_dir).features.select(
