@@ -46,9 +46,13 @@ class DailyRun:
         self.book = ShipmentBook(spark, data_dir, settings)
         self.settings = settings
         self.out_dir = out_dir or run_dir(spark, "daily")
+        self.staged: dict[str, str] = {}
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
-        return write_table(df, f"{self.out_dir}/{name}")
+        """Write a table several later stages read, once, and read it back."""
+        path = f"{self.out_dir}/{name}"
+        self.staged[name] = path
+        return write_table(df, path)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -65,7 +69,7 @@ class DailyRun:
 
     @cached_property
     def lanes(self) -> DataFrame:
-        return scorecards.lane_scorecard(self.features, self.settings)
+        return self._stage("lane_scorecard", scorecards.lane_scorecard(self.features, self.settings))
 
     @cached_property
     def carriers(self) -> DataFrame:
@@ -73,7 +77,8 @@ class DailyRun:
 
     @cached_property
     def mix(self) -> DataFrame:
-        return carrier_mix.carrier_mix_ztest(scorecards.carrier_lane_scorecard(self.features), self.settings)
+        mix = carrier_mix.carrier_mix_ztest(scorecards.carrier_lane_scorecard(self.features), self.settings)
+        return self._stage("carrier_mix_recommendations", mix)
 
     @cached_property
     def histogram(self) -> DataFrame:
@@ -87,21 +92,19 @@ class DailyRun:
     def padding(self) -> DataFrame:
         """Padding recommendations with backtested lift and lane volume."""
         backtest = padding.padding_backtest(self.padding_recs, self.histogram)
-        return (
-            self.padding_recs.join(backtest, LANE, "left")
-            .join(self.lanes.select(*LANE, "volume"), LANE, "left")
-        )
+        recs = self.padding_recs.join(backtest, LANE, "left").join(self.lanes.select(*LANE, "volume"), LANE, "left")
+        return self._stage("padding_recommendations", recs)
 
     @cached_property
     def watchlist(self) -> DataFrame:
         dominant = scorecards.dominant_carrier(self.features)
         listed = carrier_mix.carrier_watchlist(self.lanes, self.padding_recs, dominant, self.settings)
-        return listed.join(self.lanes.select(*LANE, "volume"), LANE, "left")
+        return self._stage("carrier_watchlist", listed.join(self.lanes.select(*LANE, "volume"), LANE, "left"))
 
     @cached_property
     def ndr_queue(self) -> DataFrame:
         queue = ndr.ndr_recovery_queue(self.features, ndr.reattempt_rates(self.features), self.settings)
-        return ndr.route_channels(queue, self.settings)
+        return self._stage("ndr_queue", ndr.route_channels(queue, self.settings))
 
     @cached_property
     def call_sheet(self) -> DataFrame:
@@ -109,11 +112,11 @@ class DailyRun:
 
     @cached_property
     def cod_queue(self) -> DataFrame:
-        return remittance.cod_remittance_queue(self.features, self.settings)
+        return self._stage("cod_remittance_queue", remittance.cod_remittance_queue(self.features, self.settings))
 
     @cached_property
     def alerts(self) -> DataFrame:
-        return alerts.breach_alert_queue(self.scored, self.settings)
+        return self._stage("breach_alert_queue", alerts.breach_alert_queue(self.scored, self.settings))
 
     @cached_property
     def lane_risk(self) -> DataFrame:
@@ -124,7 +127,7 @@ class DailyRun:
         sources = actions.action_sources(
             self.alerts, self.padding, self.scored, self.lanes, self.mix, self.ndr_queue, self.cod_queue, self.settings
         )
-        return actions.action_queue(sources)
+        return self._stage("action_queue", actions.action_queue(sources))
 
     @cached_property
     def funnel(self) -> DataFrame:
@@ -233,9 +236,8 @@ def refresh(run: DailyRun) -> DataFrame:
     rows = [("shipment_features", "table", f"{out}/shipment_features"), ("predictions", "table", f"{out}/predictions")]
     run.scored  # writes features and predictions first
     for name, df in tables.items():
-        if df is None:
-            continue
-        write_table(df, f"{out}/{name}")
+        if name not in run.staged:  # shared stages are already written
+            write_table(df, f"{out}/{name}")
         rows.append((name, "table", f"{out}/{name}"))
     write_table(ndr.pending_by_channel(run.ndr_queue), f"{out}/pending_by_channel", ["outreach_channel"])
     rows.append(("pending_by_channel", "table", f"{out}/pending_by_channel"))
