@@ -14,7 +14,9 @@ def attach_single_row(df: DataFrame, single: DataFrame) -> DataFrame:
     ``single`` must hold at most one row (a global aggregate, or a lookup of a
     unique key). It is broadcast and joined on a constant key with a left
     join: every row of ``df`` is kept exactly once, with nulls when
-    ``single`` is empty. No cross product is planned.
+    ``single`` is empty. The optimizer folds the constant key and plans a
+    broadcast nested-loop join whose build side is that one row, so the work
+    stays linear in ``df`` and nothing but the single row is shipped.
     """
     return (
         df.withColumn(_KEY, F.lit(0))
