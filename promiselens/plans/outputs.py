@@ -32,11 +32,11 @@ def writes(record: bool = False, partition_by: Sequence[str] = ()) -> Callable[[
     def wrap(fn: Query) -> Query:
         @functools.wraps(fn)
         def run(spark: SparkSession, data_dir: str) -> DataFrame:
-            df = fn(spark, data_dir)
             path = output_dir(spark, fn.__name__)
-            if record:
-                write_record(df, f"{path}/record")
-            return write_table(df, f"{path}/table", partition_by)
+            table = write_table(fn(spark, data_dir), f"{path}/table", partition_by)
+            if record:  # the record is written from the stored table: the query runs once
+                write_record(table, f"{path}/record")
+            return table
 
         return run
 
