@@ -104,3 +104,22 @@ def shipment_snapshot(features: DataFrame, scores: DataFrame | None = None) -> D
     if scores is None:
         return out.withColumn("edd_risk_score", F.lit(None).cast("double"))
     return out.join(scores.select("order_id", "edd_risk_score"), "order_id", "left")
+
+
+# Upper bounds (days since order at the snapshot) of the open-shipment ageing buckets.
+AGEING_BUCKETS = ((2, "0-2 days"), (5, "3-5 days"), (10, "6-10 days"))
+
+
+def open_ageing_buckets(features: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Open shipments per lane class, carrier and ageing bucket, with how many are past their promise."""
+    f = F.col
+    age = f("shipment_ageing_days")
+    bucket = F.when(age.isNull(), F.lit("unknown"))
+    for upper, label in AGEING_BUCKETS:
+        bucket = bucket.when(age <= upper, F.lit(label))
+    bucket = bucket.otherwise(F.lit(f"over {AGEING_BUCKETS[-1][0]} days"))
+    rows = features.where(f("is_open"))
+    return rows.groupBy("lane_class", "carrier", bucket.alias("ageing_bucket")).agg(
+        F.count(F.lit(1)).alias("open_shipments"),
+        F.count(F.when(f("edd") < F.lit(settings.snapshot), 1)).alias("past_promise"),
+    )

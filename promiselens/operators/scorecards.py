@@ -331,3 +331,36 @@ def adherence_by_lane_class(features: DataFrame) -> DataFrame:
         pct("_rto", "shipments", 2).alias("rto_pct"),
         pct("_open", "shipments", 2).alias("open_pct"),
     )
+
+
+def lane_promise_calibration(features: DataFrame) -> DataFrame:
+    """Per lane, promised days against actual order-to-delivery days of closed delivered shipments.
+
+    Medians and P90s (linear interpolation) come from per-(lane, days) counts, so a
+    hot lane costs one counter per distinct day value, never a list of its rows.
+    ``within_promise_pct`` is the share delivered no later than promised.
+    """
+    f = F.col
+    rows = closed_lanes(features).where(
+        f("is_delivered") & f("edd_days_promised").isNotNull() & f("order_to_delivery_days").isNotNull()
+    )
+    totals = rows.groupBy(*LANE).agg(
+        F.count(F.lit(1)).alias("delivered"),
+        F.count(F.when(f("order_to_delivery_days") <= f("edd_days_promised"), 1)).alias("_within"),
+    )
+
+    def quantiles(column: str, prefix: str) -> DataFrame:
+        counts = rows.groupBy(*LANE, column).agg(F.count(F.lit(1)).alias("_n"))
+        return counts.groupBy(*LANE).agg(
+            F.percentile(column, 0.5, f("_n")).cast("double").alias(f"{prefix}_p50"),
+            F.percentile(column, 0.9, f("_n")).cast("double").alias(f"{prefix}_p90"),
+        )
+
+    return (
+        totals.join(quantiles("edd_days_promised", "promised"), LANE)
+        .join(quantiles("order_to_delivery_days", "actual"), LANE)
+        .select(
+            *LANE, "delivered", "promised_p50", "promised_p90", "actual_p50", "actual_p90",
+            pct("_within", "delivered").alias("within_promise_pct"),
+        )
+    )

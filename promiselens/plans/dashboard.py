@@ -57,3 +57,8 @@ def kpi_core(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
     return headline.reconcile_control_totals(book.features, book.tables.control_totals)
+
+
+def open_ageing_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    book = ShipmentBook(spark, data_dir)
+    return dashboard.open_ageing_buckets(book.features, book.settings)

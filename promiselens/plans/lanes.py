@@ -46,3 +46,8 @@ def approx_lane_p90_transit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adherence_by_lane_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.adherence_by_lane_class(ShipmentBook(spark, data_dir).features)
+
+
+def lane_promise_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    book = ShipmentBook(spark, data_dir)
+    return scorecards.lane_promise_calibration(book.features)
