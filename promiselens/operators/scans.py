@@ -117,3 +117,31 @@ def stuck_open_shipments(features: DataFrame, latest: DataFrame, settings: Setti
     return joined.where(stale).select(
         "order_id", "carrier", "current_status", "last_scan_status", "last_scan_ts", hours.alias("hours_since_scan")
     )
+
+
+def scan_attempts(scans: DataFrame) -> DataFrame:
+    """Per order: delivery attempts seen in the feed (distinct Undelivered scans, plus one when a
+    Delivered scan exists). Exact repeats of a scan_id are counted once."""
+    f = F.col
+    return scans.groupBy("order_id").agg(
+        F.count_distinct(F.when(f("status") == "Undelivered", f("scan_id"))).alias("failed_attempt_scans"),
+        F.max((f("status") == "Delivered").cast("int")).alias("_delivered"),
+    ).select(
+        "order_id", "failed_attempt_scans", (f("failed_attempt_scans") + f("_delivered")).alias("scan_attempts")
+    )
+
+
+def scan_attempt_reconciliation(features: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Closed shipments with scans whose ledger-inferred attempt number differs from the feed's count.
+
+    Both sides are keyed by order_id (one row each), so the join is a plain
+    equi-join on the shuffle key the scan aggregation already produced.
+    """
+    f = F.col
+    closed = features.where(~f("is_open")).select("order_id", "carrier", "current_status", "attempt_number")
+    joined = closed.join(attempts, "order_id", "inner")
+    kind = F.when(f("attempt_number") > f("scan_attempts"), F.lit("ledger_higher")).otherwise(F.lit("scans_higher"))
+    return joined.where(~F.coalesce(f("attempt_number") == f("scan_attempts"), F.lit(False))).select(
+        "order_id", "carrier", "current_status", "attempt_number", "failed_attempt_scans", "scan_attempts",
+        F.when(f("attempt_number").isNull(), F.lit("ledger_unknown")).otherwise(kind).alias("kind"),
+    )

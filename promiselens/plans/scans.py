@@ -24,3 +24,8 @@ def scan_ledger_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_open_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
     return scans.stuck_open_shipments(book.features, scans.latest_status(book.tables.scans), book.settings)
+
+
+def scan_attempt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    book = ShipmentBook(spark, data_dir)
+    return scans.scan_attempt_reconciliation(book.features, scans.scan_attempts(book.tables.scans))
