@@ -60,3 +60,7 @@ def customer_outreach(spark: SparkSession, data_dir: str) -> DataFrame:
 def ndr_care_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
     return ndr.ndr_care_digest(routed_queue(book), book.settings)
+
+
+def reattempt_outcomes_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ndr.reattempt_outcomes_by_carrier(ShipmentBook(spark, data_dir).features)
