@@ -40,12 +40,17 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
-def texts(column: pa.Array) -> Iterator[np.ndarray | None]:
-    """The UTF-8 bytes of each text of an Arrow string column, without copying; None for null."""
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of an Arrow string column without copying, and where each text begins and the last ends."""
     column = column.cast(pa.large_binary())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     values = column.buffers()[2]
-    data = np.frombuffer(values, np.uint8) if values is not None and values.size else np.zeros(0, np.uint8)
+    return np.frombuffer(values, np.uint8) if values is not None and values.size else np.zeros(0, np.uint8), offsets
+
+
+def texts(column: pa.Array) -> Iterator[np.ndarray | None]:
+    """The UTF-8 bytes of each text of an Arrow string column; None for null."""
+    data, offsets = text_bytes(column)
     for i, valid in enumerate(column.is_valid().to_numpy(zero_copy_only=False)):
         yield data[offsets[i] : offsets[i + 1]] if valid else None
 
