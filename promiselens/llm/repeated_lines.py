@@ -30,20 +30,21 @@ def long_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     return lines.where(F.char_length("line") >= least_chars)
 
 
-def segment_keys(line: Column, segments: int, dropped: int) -> Column:
-    """For each segment, a hash of all but that segment, as cut in a line of ``dropped`` characters less.
+def segment_key(line: Column, segments: int, i: Column, dropped: int) -> Column:
+    """A hash of all but segment ``i``, as cut in a line of ``dropped`` characters less.
 
     Lines within one edit have one of these in common: what stands before the edited segment is counted from the
     start, what follows it from the end.
     """
     size = F.char_length(line) - dropped
+    start = F.floor(i * size / segments).cast("int")
+    following = (size - F.floor((i + 1) * size / segments)).cast("int")
+    return F.xxhash64(size, i, F.substring(line, F.lit(1), start), F.substring(line, size + dropped - following + 1, following))
 
-    def key(i: Column) -> Column:
-        start = F.floor(i * size / segments).cast("int")
-        following = (size - F.floor((i + 1) * size / segments)).cast("int")
-        return F.xxhash64(size, i, F.substring(line, F.lit(1), start), F.substring(line, size + dropped - following + 1, following))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(segments - 1)), key)
+def segment_keys(line: Column, segments: int, dropped: int) -> Column:
+    """The keys of all segments."""
+    return F.transform(F.sequence(F.lit(0), F.lit(segments - 1)), lambda i: segment_key(line, segments, i, dropped))
 
 
 def _keyed(lines: DataFrame, own: Column, shorter: Column) -> DataFrame:
@@ -67,17 +68,21 @@ def first_lines(docs: DataFrame, few: int = FEW, least_chars: int = LEAST_CHARS)
     Lines are ordered by doc_id and line_no. Rows that repeat a doc_id, or have none, count as one document.
     """
     spark, line = docs.sparkSession, F.col("line")
+    keys = {
+        f"{name}{i}": segment_key(line, MAX_EDITS + 1, F.lit(i), dropped)
+        for dropped, name in enumerate(("own", "shorter"))
+        for i in range(MAX_EDITS + 1)
+    }
     found = long_lines(docs, least_chars).select(
         F.struct("doc_id", "line_no").alias("id"),
         F.xxhash64(line).alias("h1"),
         F.xxhash64(F.lit(1), line).alias("h2"),
-        segment_keys(line, MAX_EDITS + 1, 0).alias("own"),
-        segment_keys(line, MAX_EDITS + 1, 1).alias("shorter"),
+        *(key.alias(name) for name, key in keys.items()),
+    )
+    distinct = write_table(
+        found.groupBy("h1", "h2", *keys).agg(F.min("id").alias("id")).drop("h1", "h2"), run_dir(spark, "lines")
     )
-    keys = [F.col(name)[i].alias(f"{name}{i}") for name in ("own", "shorter") for i in range(MAX_EDITS + 1)]
-    firsts = found.select("id", "h1", "h2", *keys).groupBy("h1", "h2", *(f"{n}{i}" for n in ("own", "shorter") for i in range(MAX_EDITS + 1)))
-    distinct = write_table(firsts.agg(F.min("id").alias("id")).drop("h1", "h2"), run_dir(spark, "lines"))
-    own, shorter = (F.array(*(f"{n}{i}" for i in range(MAX_EDITS + 1))) for n in ("own", "shorter"))
+    own, shorter = (F.array(*(k for k in keys if k.startswith(name))) for name in ("own", "shorter"))
     keyed = _keyed(distinct, own, shorter)
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("lines"), F.min("longer").alias("all_longer"))
     keyed = write_table(
@@ -87,8 +92,8 @@ def first_lines(docs: DataFrame, few: int = FEW, least_chars: int = LEAST_CHARS)
     pairs = write_table(_pairs(keyed.where(few_share)).distinct(), run_dir(spark, "candidates"))
     many = keyed.where(~few_share).select("id").distinct()
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(many).distinct()
-    lines = long_lines(docs, least_chars).select(F.struct("doc_id", "line_no").alias("id"), "line").dropDuplicates(["id"])
-    lines = write_table(lines.join(wanted, "id"), run_dir(spark, "texts"))
+    lines = long_lines(docs, least_chars).select(F.struct("doc_id", "line_no").alias("id"), "line")
+    lines = write_table(lines.join(wanted, "id").dropDuplicates(["id"]), run_dir(spark, "texts"))
     fine = _pairs(
         _keyed(lines.join(many, "id"), segment_keys(line, FINE_SEGMENTS, 0), segment_keys(line, FINE_SEGMENTS, 1))
     )
