@@ -18,6 +18,7 @@ LEAST_CHARS = 30  # shorter lines are left alone: headings, list items, code
 MAX_EDITS = 1
 FEW = 50  # lines that share a segment and are compared directly
 FINE_SEGMENTS = 64
+BUCKETS = 1 << 20  # of ids, to skip most lines that aren't wanted before the shuffle
 
 
 def _split(text: Column) -> Column:
@@ -62,6 +63,13 @@ def _pairs(keyed: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
+def _wanted(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lines with a wanted id. A set of at most BUCKETS numbers keeps most others out of the shuffle."""
+    bucket = F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+    some = lines.select("*", bucket).join(F.broadcast(wanted.select(bucket).distinct()), "bucket", "left_semi")
+    return some.drop("bucket").join(wanted, "id")
+
+
 def first_lines(docs: DataFrame, few: int = FEW, least_chars: int = LEAST_CHARS) -> DataFrame:
     """``id`` (doc_id, line_no) of every long line without an equal or nearly equal one before it.
 
@@ -93,7 +101,7 @@ def first_lines(docs: DataFrame, few: int = FEW, least_chars: int = LEAST_CHARS)
     many = keyed.where(~few_share).select("id").distinct()
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(many).distinct()
     lines = long_lines(docs, least_chars).select(F.struct("doc_id", "line_no").alias("id"), "line")
-    lines = write_table(lines.join(wanted, "id").dropDuplicates(["id"]), run_dir(spark, "texts"))
+    lines = write_table(_wanted(lines, wanted).dropDuplicates(["id"]), run_dir(spark, "texts"))
     fine = _pairs(
         _keyed(lines.join(many, "id"), segment_keys(line, FINE_SEGMENTS, 0), segment_keys(line, FINE_SEGMENTS, 1))
     )
