@@ -8,19 +8,19 @@ The trees of many words are stored as one array and advance together.
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
-from unicodedata import normalize
+from unicodedata import category, normalize
 
 from promiselens.llm.vocabularies import tokenizer_file
 from promiselens.llm.words import texts
@@ -29,7 +29,9 @@ NO_PAIR = np.int64(1) << 62
 CACHED_WORDS = 300_000
 TREE_CELLS = 4_000_000  # cells of the trees that advance together
 TEXT_BYTES = 4_000_000  # bytes of text that are split into words at once
-FAST_LEAD_BYTE = 0xD5  # UTF-8 bytes below are code points under U+0540, where all Unicode versions agree
+FAST_LEAD_BYTE = 0xD4  # texts of smaller bytes have code points under U+0500 only, where all Unicode versions agree
+# These, what they compose to, and their lower case.
+FAST_CHARACTERS = {*map(chr, range(0x500)), *map(chr, range(0x1E00, 0x2000)), *"".join(map(chr, range(0x500))).lower()}
 
 
 def byte_characters() -> list[str]:
@@ -39,6 +41,13 @@ def byte_characters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+def _latin(pattern: str) -> str:
+    """A pattern for FAST_CHARACTERS, with letters, numbers and white space written out for ``re``."""
+    for escape, kind in ((r"\p{L}", "L"), (r"\p{N}", "N")):
+        pattern = pattern.replace(escape, "".join(re.escape(c) for c in sorted(FAST_CHARACTERS) if category(c)[0] == kind))
+    return pattern.replace(r"\s", "\t-\r \x85\xa0")
+
+
 class WordBpe:
     """Encodes and decodes as the tokenizer file at ``path`` (byte-level BPE with an end-of-word suffix) defines."""
 
@@ -59,10 +68,10 @@ class WordBpe:
         names = {i: t for t, i in (vocabulary | self.special).items()}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
         pattern = stated["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.find_words = regex.compile(pattern).findall
+        self.find_words = re.compile(_latin(pattern)).findall
         self.split = Split(Regex(pattern), "removed", invert=True)
         self.normalizer = Tokenizer.from_file(path).normalizer
-        self.find_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
+        self.find_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.cache: dict[str, bytes] = {}
 
     def words(self, data: np.ndarray) -> list[str]:
