@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICES = 4
-FIRST_DEPTH = 64
+FIRST_DEPTH = 512
 CANDIDATES = 8192  # in a block
 QUERIES = 512
 
@@ -54,9 +54,10 @@ def top_of_blocks(count: int):
         if len(queries) and len(candidates):
             ids = candidates["vec_id"].to_numpy()
             asked, given = (np.stack(x["whole"].to_numpy()).astype(np.float64) for x in (queries, candidates))
-            parts = np.array_split(np.arange(given.shape[1]), min(SLICES, max(1, given.shape[1])))
+            slices = min(SLICES, given.shape[1])
+            columns = [x.T.copy() for x in np.array_split(given, slices, axis=1)]
             for query_id, query in zip(queries["vec_id"], asked):
-                partial = np.stack([given[:, p] @ query[p] for p in parts])
+                partial = np.stack([q @ c for q, c in zip(np.array_split(query, slices), columns)])
                 best, scores = _best(partial, ids, min(len(ids), count + 1))
                 other = best != query_id
                 out += [(query_id, i, int(s)) for i, s in zip(best[other][:count], scores[other][:count])]
