@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from re import _constants as codes
 from re import _parser as parser
 
@@ -19,11 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promiselens.llm.words import LOWER_ASCII, text_bytes
+from promiselens.llm.words import LOWER_ASCII, portions, text_bytes
 
 MAX_STRINGS = 64
 MAX_CLASS = 8
-SCANNED_BYTES = 1 << 22
+SCANNED_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -139,7 +140,7 @@ def _trigrams(query) -> set[bytes]:
 def _slots(rules: tuple[Rule, ...]) -> tuple[dict[bytes, int], np.ndarray]:
     """A number from 1 for each trigram that some rule needs, and a table from trigram codes to these numbers."""
     slots = {t: i for i, t in enumerate(sorted(set().union(*(_trigrams(trigram_query(r.pattern, r.flags)) for r in rules))), 1)}
-    table = np.zeros(1 << 24, np.uint16)
+    table = np.zeros(1 << 24, np.min_scalar_type(len(slots)))
     for trigram, slot in slots.items():
         table[int.from_bytes(trigram)] = slot
     return slots, table
@@ -194,25 +195,30 @@ def secret_spans(text: Column | str, rules: tuple[Rule, ...] = RULES) -> Column:
     @F.arrow_udf(SPANS)
     def spans(column: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
-        return pa.array([[dict(zip(("start", "end", "kind"), s)) for s in own] for own in find_spans(column, rules)], kind)
+        found = chain.from_iterable(find_spans(part, rules) for part in portions(column))
+        return pa.array([[dict(zip(("start", "end", "kind"), s)) for s in own] for own in found], kind)
 
     return spans(text)
 
 
+def _masked(column: pa.Array, rules: tuple[Rule, ...]) -> pa.Array:
+    out = []
+    for text, spans in zip(column.to_pylist(), find_spans(column, rules)):
+        parts, done = [], 0
+        for start, end, kind in spans:
+            if start >= done:
+                parts += [text[done:start], f"[{kind}]"]
+            done = max(done, end)
+        out.append("".join([*parts, text[done:]]) if parts else text)
+    return pa.array(out, pa.string())
+
+
 def without_secrets(text: Column | str, rules: tuple[Rule, ...] = RULES) -> Column:
     """The text with each secret replaced by its kind in brackets; overlapping ones become one. Null stays null."""
 
     @F.arrow_udf(T.StringType())
     def cleaned(column: pa.Array) -> pa.Array:
-        out = []
-        for text, spans in zip(column.to_pylist(), find_spans(column, rules)):
-            parts, done = [], 0
-            for start, end, kind in spans:
-                if start >= done:
-                    parts += [text[done:start], f"[{kind}]"]
-                done = max(done, end)
-            out.append("".join([*parts, text[done:]]) if parts else text)
-        return pa.array(out, pa.string())
+        return pa.concat_arrays([pa.array([], pa.string()), *(_masked(part, rules) for part in portions(column))])
 
     return cleaned(text)
 

@@ -48,6 +48,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(values, np.uint8) if values is not None and values.size else np.zeros(0, np.uint8), offsets
 
 
+def portions(column: pa.Array, most: int = 1 << 21) -> Iterator[pa.Array]:
+    """Parts of a string column with up to ``most`` bytes, or one longer text, to bound what is made from them."""
+    offsets, start = text_bytes(column)[1], 0
+    while start < len(column):
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most, "right")) - 1)
+        yield column.slice(start, end - start)
+        start = end
+
+
 def texts(column: pa.Array) -> Iterator[np.ndarray | None]:
     """The UTF-8 bytes of each text of an Arrow string column; None for null."""
     data, offsets = text_bytes(column)
