@@ -22,8 +22,8 @@ from promiselens.llm.vocabularies import END_OF_TEXT, byte_encoding, tokenizer_f
 WINDOW = 2048
 PER_SEQUENCE = 8  # costs in tokens of padding: a further sequence,
 AT_SENTENCE = 8  # a document cut between sentences,
-IN_SENTENCE = 64  # and inside one
-LONGEST_UNCUT = 256  # tokens without a possible cut
+IN_SENTENCE = 24  # and inside one
+LONGEST_UNCUT = 64  # tokens without a possible cut
 BLOCK_TOKENS = 1 << 20  # tokens that are packed at once
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
