@@ -1,8 +1,9 @@
 """Streaming queries, run to completion over the whole feed.
 
-Each call streams the input table from its start into a new run folder
-inside the shared folder (``spark.checkpoint.dir``), waits until every
-available file is processed, and returns the resulting table.
+Each call streams the files of the input table that it hasn't read yet, waits
+until they are processed, and returns the resulting table. With
+``promiselens.output.dir`` set, tables and checkpoints stay there, and a later
+call resumes; otherwise each call starts anew in the shared folder.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from promiselens.operators import risk
 from promiselens.plans.book import ShipmentBook
-from promiselens.session import run_dir
+from promiselens.plans.outputs import output_dir
 from promiselens.sources import LEDGER_SCHEMA, SCANS_SCHEMA
 from promiselens.streaming import ledger as ledger_stream
 from promiselens.streaming import scans as scan_stream
@@ -20,25 +21,25 @@ from promiselens.streaming.feeds import current_state, read_stream
 
 
 def _scans(book: ShipmentBook) -> DataFrame:
-    return read_stream(book.spark, book.tables.path("status_scans"), SCANS_SCHEMA, max_files_per_trigger=1)
+    return read_stream(book.spark, book.tables.path("status_scans"), SCANS_SCHEMA)
 
 
 def _ledger(book: ShipmentBook) -> DataFrame:
-    return read_stream(book.spark, book.tables.path("shipment_ledger"), LEDGER_SCHEMA, max_files_per_trigger=1)
+    return read_stream(book.spark, book.tables.path("shipment_ledger"), LEDGER_SCHEMA)
 
 
 def scan_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
-    base = run_dir(spark, "scan_dedup")
+    base = output_dir(spark, "scan_dedup")
     paths = scan_stream.DedupPaths(f"{base}/scans", f"{base}/late_scans", f"{base}/_checkpoints")
     for q in scan_stream.start_scan_dedup(_scans(book), paths):
         q.awaitTermination()
-    return spark.read.schema(SCANS_SCHEMA).parquet(paths.scans)
+    return spark.read.schema(SCANS_SCHEMA).parquet(paths.scans).select(*SCANS_SCHEMA.names)
 
 
 def latest_status_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
-    base = run_dir(spark, "latest_status")
+    base = output_dir(spark, "latest_status")
     scan_stream.start_latest_status(_scans(book), f"{base}/status", f"{base}/_checkpoint").awaitTermination()
     return current_state(spark, f"{base}/status", ["order_id"]).select(
         "order_id", "latest_status", "latest_scan_ts", "first_scan_ts", "scans", "carrier"
@@ -47,14 +48,14 @@ def latest_status_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_exception_scans_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
-    base = run_dir(spark, "exception_scans")
+    base = output_dir(spark, "exception_scans")
     scan_stream.start_exception_counts(_scans(book), f"{base}/counts", f"{base}/_checkpoint").awaitTermination()
     return scan_stream.with_exception_pct(current_state(spark, f"{base}/counts", ["day", "carrier"]))
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
-    base = run_dir(spark, "ledger_upsert")
+    base = output_dir(spark, "ledger_upsert")
     ledger_stream.start_ledger_upsert(_ledger(book), f"{base}/shipments", f"{base}/_checkpoint").awaitTermination()
     state = current_state(spark, f"{base}/shipments", ["order_id"])
     return state.select(
@@ -65,7 +66,7 @@ def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_open_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
     models, _ = risk.train_models(book.features, book.settings)
-    base = run_dir(spark, "open_scoring")
+    base = output_dir(spark, "open_scoring")
     t = book.tables
     writer = ledger_stream.scoring_writer(models, t.sla_policy, t.zone_distance, t.ndr_codes, f"{base}/alerts", book.settings)
     ledger_stream.start_incremental_scoring(_ledger(book), writer, f"{base}/_checkpoint").awaitTermination()

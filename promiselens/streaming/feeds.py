@@ -9,33 +9,31 @@ files), and the current state of a key is its row in the highest batch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
+from pyspark.sql.types import StructType
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``path`` (a folder, or one file) in file order."""
+    """Stream the Parquet files of ``path`` (a folder, or one file, on any file system Spark reads).
+
+    ``max_files_per_trigger`` bounds a micro-batch; without it, each takes all files that have arrived.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path)
+    if is_file(spark, path):
+        folder, _, name = path.rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
 def write_version(batch: DataFrame, batch_id: int, target: str) -> None:
-    """Store ``batch`` as version ``batch_id`` of the versioned table at ``target``."""
-    (
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(target)
-    )
+    """Store ``batch`` as version ``batch_id`` of the versioned table at ``target``.
+
+    An empty batch leaves an empty file, so the table can always be read.
+    """
+    batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
 
 def merging_writer(target: str, keys: list[str], to_rows, combine):
@@ -63,11 +61,38 @@ def merging_writer(target: str, keys: list[str], to_rows, combine):
     return write
 
 
+def _on_store(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path there."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its (possibly distributed) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    store, hpath = _on_store(spark, path)
+    return store.exists(hpath)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file and not a folder."""
+    store, hpath = _on_store(spark, path)
+    return store.exists(hpath) and store.getFileStatus(hpath).isFile()
+
+
+def write_unseen(batch: DataFrame, batch_id: int, target: str, key: str, arrival: str) -> DataFrame:
+    """Store the rows whose ``key`` no earlier micro-batch stored at ``target``, once each, and return them.
+
+    Copies of a row share their ``arrival`` time, so only stored rows from the batch's span of arrivals are read.
+    However late or out of order a row comes, it is kept. A replayed batch ignores its own earlier attempt and
+    stores the same rows again in place of it.
+    """
+    rows = batch.dropDuplicates([key])
+    if path_exists(batch.sparkSession, target):
+        span = batch.agg(F.min(arrival).alias("first"), F.max(arrival).alias("last")).first()
+        before = batch.sparkSession.read.parquet(target).where(F.col("batch_id") < batch_id)
+        rows = rows.join(before.where(F.col(arrival).between(span["first"], span["last"])).select(key), key, "left_anti")
+    write_version(rows.select(*batch.columns), batch_id, target)
+    return batch.sparkSession.read.schema(batch.schema).parquet(f"{target}/batch_id={batch_id}")
 
 
 def current_state(spark: SparkSession, target: str, keys: list[str], before_batch: int | None = None) -> DataFrame:

@@ -15,19 +15,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from promiselens.functions import pct
 from promiselens.operators.scans import LATE_HOURS, is_late
-from promiselens.streaming.feeds import merging_writer
-
-# How long a repeat of a scan may trail its first copy (state is kept this long).
-REPEAT_HORIZON = "2 days"
+from promiselens.streaming.feeds import merging_writer, write_unseen
 
 
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def deduplicated(scans: DataFrame) -> DataFrame:
-    """Drop repeats of a scan_id; the state store keeps ids for the repeat horizon only."""
-    return scans.withWatermark("received_ts", REPEAT_HORIZON).dropDuplicatesWithinWatermark(["scan_id"])
+def _store_unseen(batch: DataFrame, batch_id: int, target: str) -> None:
+    write_unseen(batch, batch_id, target, "scan_id", "received_ts")
+
+
+def _unique_merging_writer(target: str, keys: list[str], to_rows, combine):
+    """Merge only scans that no earlier micro-batch brought; their ids are kept beside the table."""
+    merge = merging_writer(target, keys, to_rows, combine)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge(write_unseen(batch, batch_id, f"{target}_scans", "scan_id", "received_ts"), batch_id)
+
+    return write
 
 
 @dataclass
@@ -42,18 +48,14 @@ def start_scan_dedup(
 ) -> list[StreamingQuery]:
     """Two checkpointed queries: on-time de-duplicated scans, and late scans (once each).
 
-    Both use the Parquet file sink, whose commit log makes a restarted query
-    skip batches it already wrote: no row is ever written twice.
+    A scan is compared with the stored ones of its arrival time, not with a watermark, so none is lost when files
+    come out of order. A restarted query overwrites an unfinished batch: no row is ever written twice.
     """
-    unique = deduplicated(scans)
     queries = []
-    for name, rows, path in (
-        ("scans", unique.where(~is_late()), paths.scans),
-        ("late", unique.where(is_late()), paths.late),
-    ):
-        writer = rows.writeStream.format("parquet").option("path", path).option(
-            "checkpointLocation", f"{paths.checkpoint}/{name}"
-        ).outputMode("append")
+    for name, rows, path in (("scans", scans.where(~is_late()), paths.scans), ("late", scans.where(is_late()), paths.late)):
+        writer = rows.writeStream.option("checkpointLocation", f"{paths.checkpoint}/{name}").foreachBatch(
+            lambda batch, batch_id, path=path: _store_unseen(batch, batch_id, path)
+        )
         queries.append(_trigger(writer, available_now, interval).start())
     return queries
 
@@ -98,9 +100,8 @@ def start_latest_status(
 ) -> StreamingQuery:
     """Upsert the per-order status table (late scans included) from unique scans."""
     writer = (
-        deduplicated(scans)
-        .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(merging_writer(target, ["order_id"], _status_rows, merge_status))
+        scans.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(_unique_merging_writer(target, ["order_id"], _status_rows, merge_status))
     )
     return _trigger(writer, available_now, interval).start()
 
@@ -169,8 +170,7 @@ def start_exception_counts(
         ).outputMode("append")
     else:
         writer = (
-            deduplicated(scans)
-            .writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(merging_writer(target, ["day", "carrier"], _exception_rows, merge_exceptions))
+            scans.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(_unique_merging_writer(target, ["day", "carrier"], _exception_rows, merge_exceptions))
         )
     return _trigger(writer, available_now, interval).start()

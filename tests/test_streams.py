@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from promiselens.plans import streams
 from promiselens.sources import LEDGER_SCHEMA, SCANS_SCHEMA
 from promiselens.streaming import ledger as ledger_stream
 from promiselens.streaming import scans as scan_stream
@@ -52,3 +54,37 @@ def test_ledger_upsert_is_idempotent(spark, data_root, scratch_dir):
     got = state.set_index("order_id")["ingest_seq"]
     assert got.index.is_unique
     pd.testing.assert_series_equal(got.sort_index(), want.sort_index(), check_names=False)
+
+
+def _copy_feed(spark, data_root, folder, files):
+    """The scan feed and the ledger in a folder of its own, the feed in ``files`` shuffled files."""
+    scans = spark.read.parquet(str(data_root / "sf0.001" / "status_scans.parquet"))
+    part = F.pmod(F.xxhash64("scan_id"), F.lit(files))
+    for i in range(files):
+        scans.where(part == i).coalesce(1).write.mode("append").parquet(f"{folder}/status_scans.parquet")
+    return scans
+
+
+@pytest.mark.parametrize("query", [streams.scan_dedup_stream, streams.latest_status_per_order, streams.daily_exception_scans_stream])
+def test_scan_streams_do_not_depend_on_files_or_batches(spark, data_root, scratch_dir, query, monkeypatch):
+    whole = query(spark, str(data_root / "sf0.001")).toPandas()
+    _copy_feed(spark, data_root, f"{scratch_dir}/feed", 4)
+    read = streams.read_stream
+    monkeypatch.setattr(streams, "read_stream", lambda *a: read(*a, max_files_per_trigger=1))
+    split = query(spark, f"file://{scratch_dir}/feed").toPandas()
+    order = list(whole.columns[:2])
+    pd.testing.assert_frame_equal(
+        *(x.sort_values(order).reset_index(drop=True) for x in (whole, split)), check_dtype=False
+    )
+
+
+def test_a_later_call_adds_only_new_files(spark, data_root, scratch_dir):
+    scans = _copy_feed(spark, data_root, f"{scratch_dir}/feed", 2)
+    spark.conf.set("promiselens.output.dir", f"{scratch_dir}/out")
+    try:
+        first = streams.scan_dedup_stream(spark, f"{scratch_dir}/feed").count()
+        new = scans.limit(3).withColumn("scan_id", F.col("scan_id") + 10**12).withColumn("received_ts", F.col("scan_ts"))
+        new.unionByName(scans.limit(3)).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/feed/status_scans.parquet")
+        assert streams.scan_dedup_stream(spark, f"{scratch_dir}/feed").count() == first + 3
+    finally:
+        spark.conf.unset("promiselens.output.dir")
