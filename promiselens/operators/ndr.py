@@ -104,6 +104,7 @@ def ndr_recovery_queue(features: DataFrame, rates: DataFrame, settings: Settings
         .withColumn("deadline", _snapshot_ts(settings) + F.make_dt_interval(hours=hours))
         .withColumn("recommended_action", action)
         .withColumn("shipment_id", f("shipment_uid"))
+        .drop("_r1", "_a1", "_r2", "_pair_rate", "_reason_rate", "_global_rate")
     )
 
 

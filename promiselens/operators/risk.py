@@ -20,7 +20,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from promiselens.functions import attach_single_row, stable_hash_int
@@ -153,9 +153,11 @@ def fit_outcome_model(train: DataFrame, settings: Settings = DEFAULT, num_trees:
     assembler = VectorAssembler(
         inputCols=[f"{c}_idx" for c in CATEGORICAL] + [f"{c}_num" for c in OUTCOME_NUMERIC], outputCol="outcome_features"
     )
+    # every category needs a bin of its own, and unseen ones share another
+    distinct = data.agg(*(F.count_distinct(f"{c}_cat") for c in CATEGORICAL)).first()
     forest = RandomForestClassifier(
         featuresCol="outcome_features", labelCol="outcome_index", weightCol="_w", numTrees=num_trees,
-        maxDepth=max_depth, minInstancesPerNode=5, maxBins=64, seed=settings.seed,
+        maxDepth=max_depth, minInstancesPerNode=5, maxBins=max(64, *(n + 1 for n in distinct)), seed=settings.seed,
         # node ids cached between levels and larger node groups: fewer passes over the data per tree level
         cacheNodeIds=True, maxMemoryInMB=1024,
         predictionCol="outcome_prediction", probabilityCol="outcome_probability", rawPredictionCol="outcome_raw",
@@ -174,7 +176,7 @@ def fit_ndr_model(train: DataFrame, settings: Settings = DEFAULT) -> PipelineMod
         inputCols=[f"{c}_ohe" for c in CATEGORICAL] + [f"{c}_num" for c in NDR_NUMERIC], outputCol="ndr_features"
     )
     logistic = LogisticRegression(
-        featuresCol="ndr_features", labelCol="ndr_label", weightCol="_w", maxIter=100, regParam=0.01,
+        featuresCol="ndr_features", labelCol="ndr_label", weightCol="_w", maxIter=1000, regParam=0.01,
         elasticNetParam=0.0, standardization=True, predictionCol="ndr_prediction",
         probabilityCol="ndr_probability", rawPredictionCol="ndr_raw",
     )
@@ -196,6 +198,13 @@ class RiskModels:
             self.ndr.write().overwrite().save(f"{path}/ndr_model")
         self.rates.write.mode("overwrite").parquet(f"{path}/rates")
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RiskModels:
+        """The models and rates that ``save`` stored at ``path``."""
+        return cls(
+            PipelineModel.load(f"{path}/outcome_model"), PipelineModel.load(f"{path}/ndr_model"), spark.read.parquet(f"{path}/rates")
+        )
+
 
 def prepare_training(features: DataFrame, settings: Settings = DEFAULT) -> tuple[DataFrame, DataFrame]:
     """Split rows with historical rates and model inputs, and the training-split rate table.

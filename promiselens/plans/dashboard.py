@@ -34,12 +34,14 @@ def lane_class_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.lane_class_open_backlog(book.features, book.settings)
 
 
-@writes()
+@writes(
+    returns=(
+        "order_id", "awb", "carrier", "delivery_date", "cod_amount", "due_date", "status", "priority", "days_overdue",
+    )
+)
 def cod_remittance_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
-    return remittance.cod_remittance_queue(book.features, book.settings).select(
-        "order_id", "awb", "carrier", "delivery_date", "cod_amount", "due_date", "status", "priority", "days_overdue"
-    )
+    return remittance.cod_remittance_queue(book.features, book.settings)
 
 
 def cod_totals(spark: SparkSession, data_dir: str) -> DataFrame:

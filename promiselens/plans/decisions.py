@@ -41,14 +41,16 @@ def carrier_mix_ztest(spark: SparkSession, data_dir: str) -> DataFrame:
     return carrier_mix.carrier_mix_ztest(scorecards.carrier_lane_scorecard(book.features), book.settings)
 
 
-@writes()
+@writes(
+    returns=(
+        "customer_city", "lane_class", "reasons", "dominant_carrier", "share_pct", "carrier_adherence_pct", "gap_pp",
+        "improve_by",
+    )
+)
 def carrier_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
     scorecard = scorecards.lane_scorecard(book.narrow(scorecards.LANE_INPUTS), book.settings)
     histogram = padding.transit_histogram(book.narrow(scorecards.LANE_INPUTS))
     recs = padding.padding_recommendations(scorecard, histogram, book.tables.sla_policy, book.settings)
     dominant = scorecards.dominant_carrier(book.narrow(scorecards.LANE_INPUTS))
-    return carrier_mix.carrier_watchlist(scorecard, recs, dominant, book.settings).select(
-        "customer_city", "lane_class", "reasons", "dominant_carrier", "share_pct", "carrier_adherence_pct",
-        "gap_pp", "improve_by",
-    )
+    return carrier_mix.carrier_watchlist(scorecard, recs, dominant, book.settings)

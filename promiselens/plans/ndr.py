@@ -30,10 +30,13 @@ def ndr_recovery_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ndr_channel_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routed_queue(ShipmentBook(spark, data_dir)).select(
-        "order_id", "channel", "also_whatsapp", "age_hours", "triggers"
+@writes(
+    returns=(
+        "order_id", "channel", "also_whatsapp", "age_hours", "triggers",
     )
+)
+def ndr_channel_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return routed_queue(ShipmentBook(spark, data_dir))
 
 
 @writes()
@@ -41,11 +44,13 @@ def ndr_consolidated_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ndr.ndr_consolidated_report(routed_queue(ShipmentBook(spark, data_dir)))
 
 
-@writes()
-def ivr_call_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ndr.ivr_call_sheet(routed_queue(ShipmentBook(spark, data_dir))).select(
-        "call_order", "order_id", "lookup_key", "awb", "channel", "priority", "ndr_reason", "attempt_number"
+@writes(
+    returns=(
+        "call_order", "order_id", "lookup_key", "awb", "channel", "priority", "ndr_reason", "attempt_number",
     )
+)
+def ivr_call_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ndr.ivr_call_sheet(routed_queue(ShipmentBook(spark, data_dir)))
 
 
 @writes(partition_by=("outreach_channel",))

@@ -26,8 +26,11 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}" if base else run_dir(spark, name)
 
 
-def writes(record: bool = False, partition_by: Sequence[str] = ()) -> Callable[[Query], Query]:
-    """Write the query's result as a table (and, with ``record``, as JSON lines too)."""
+def writes(record: bool = False, partition_by: Sequence[str] = (), returns: Sequence[str] = ()) -> Callable[[Query], Query]:
+    """Write the query's result as a table (and, with ``record``, as JSON lines too).
+
+    ``returns`` names the columns to return, if the stored table has more for its readers.
+    """
 
     def wrap(fn: Query) -> Query:
         @functools.wraps(fn)
@@ -36,7 +39,7 @@ def writes(record: bool = False, partition_by: Sequence[str] = ()) -> Callable[[
             table = write_table(fn(spark, data_dir), f"{path}/table", partition_by)
             if record:  # the record is written from the stored table: the query runs once
                 write_record(table, f"{path}/record")
-            return table
+            return table.select(*returns) if returns else table
 
         return run
 

@@ -27,13 +27,15 @@ def ingest_raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select(*columns).unionByName(rejected.select(*columns))
 
 
-@writes()
-def clean_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned shipments, one per order id, without personal data."""
-    return ShipmentBook(spark, data_dir).clean.select(
+@writes(
+    returns=(
         "order_id", "current_status", "payment_mode", "ndr_reason", "customer_pincode", "warehouse_pincode",
         "order_date", "pickup_date", "first_attempt_date", "delivery_date", "edd", "package_amount", "dq_flags",
     )
+)
+def clean_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned shipments, one per order id, without personal data."""
+    return ShipmentBook(spark, data_dir).clean
 
 
 def duplicate_survivors(spark: SparkSession, data_dir: str) -> DataFrame:

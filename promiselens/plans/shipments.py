@@ -10,13 +10,15 @@ from promiselens.plans.book import ShipmentBook
 from promiselens.plans.outputs import writes
 
 
-@writes()
-def build_shipment_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shipment feature table that every scorecard and queue reads."""
-    return ShipmentBook(spark, data_dir).features.select(
+@writes(
+    returns=(
         "order_id", "lane_class", "transit_sla_days", "transit_actual_days", "is_delivered", "is_rto", "is_lost",
         "is_open", "edd_met", "pickup_sla_breach", "carrier_sla_breach", "has_ndr", "is_cod", "outcome_label",
     )
+)
+def build_shipment_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shipment feature table that every scorecard and queue reads."""
+    return ShipmentBook(spark, data_dir).features
 
 
 def hash_ids(spark: SparkSession, data_dir: str) -> DataFrame:

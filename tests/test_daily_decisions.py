@@ -6,6 +6,8 @@ same scored and featured rows, or against the invariants the outputs promise.
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,15 +77,18 @@ def test_funnel_matches_sources(run, scored_pd):
     assert funnel[1] == len(open_rows)
     assert funnel[3] == (open_rows["risk_tier"] == "High").sum()
     assert funnel[1] >= funnel[2] >= funnel[3]
-    assert funnel[5] == run.actions.count()
+    listed = set(run.actions.toPandas()["entity"])
+    assert funnel[5] == open_rows["awb"].isin(listed).sum() <= funnel[1]
 
 
-def test_waterfall_is_monotone_and_bounded(run):
+def test_waterfall_is_monotone_and_states_true_sums(run):
     rows = sorted(run.waterfall.collect(), key=lambda r: r["stage_no"])
     assert [r["stage_no"] for r in rows] == list(range(1, 9))
     cumulative = [r["cumulative_adherence"] for r in rows]
     assert cumulative == sorted(cumulative)
-    assert cumulative[-1] <= 1.0
+    outreach = re.match(r"(\d+) open High-risk shipments x (\d+)% assumed recovery = (\d+)", rows[1]["formula"])
+    count, percent, recovered = map(int, outreach.groups())
+    assert recovered == rows[1]["shipments_recovered"] == round(count * percent / 100)
     assert all(r["shipments_recovered"] >= 0 for r in rows)
     features = run.features.toPandas()
     delivered = features["is_delivered"].sum()
