@@ -147,19 +147,17 @@ class DailyRun:
         )
         return waterfall.uplift_waterfall(inputs, self.settings)
 
+    @cached_property
+    def late_causes(self) -> DataFrame:
+        return narrative.late_delivery_causes(self.features)
+
     @cached_property
     def explanations(self) -> DataFrame:
-        return narrative.lane_explanations(self.lanes)
+        return narrative.lane_explanations(self.lanes, self.late_causes)
 
     @cached_property
     def five_why(self) -> DataFrame:
-        return narrative.five_why(
-            narrative.worst_lanes(self.lanes),
-            scorecards.lane_root_cause(self.features),
-            self.book.tables.sla_policy,
-            narrative.network_adherence(self.features),
-            self.settings,
-        )
+        return narrative.five_why(narrative.worst_lanes(self.lanes), self.late_causes)
 
 
 def breach_alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
