@@ -9,7 +9,7 @@ so no separate de-duplication shuffle is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promiselens.functions import pct
@@ -86,6 +86,28 @@ def scan_transit_times(scans: DataFrame) -> DataFrame:
     )
 
 
+def hub_dwell_times(scans: DataFrame) -> DataFrame:
+    """Hours until a shipment's next scan, summarised per hub and carrier of the earlier scan.
+
+    Late scans count; repeats of a scan_id count once. A shipment's last scan has no successor and gives none.
+    """
+    f = F.col
+    following = F.lead("scan_ts").over(Window.partitionBy("order_id").orderBy("scan_ts", "scan_id"))
+    dwells = (
+        scans.select("scan_id", "order_id", "scan_ts", "hub", "carrier")
+        .dropDuplicates(["scan_id"])
+        .withColumn("hours", hours_between(f("scan_ts"), following))
+        .where(f("hours").isNotNull())
+    )
+    return dwells.groupBy("hub", "carrier").agg(
+        F.count(F.lit(1)).alias("dwells"),
+        F.count_distinct("order_id").alias("shipments"),
+        F.percentile("hours", 0.5).alias("median_hours"),
+        F.percentile("hours", 0.9).alias("p90_hours"),
+        F.max("hours").alias("max_hours"),
+    )
+
+
 def scan_ledger_mismatch(clean: DataFrame, latest: DataFrame) -> DataFrame:
     """Orders whose latest scan disagrees with the ledger's final status, and final orders never scanned."""
     f = F.col

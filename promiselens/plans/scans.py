@@ -16,6 +16,10 @@ def scan_transit_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return scans.scan_transit_times(ShipmentBook(spark, data_dir).tables.scans)
 
 
+def hub_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scans.hub_dwell_times(ShipmentBook(spark, data_dir).tables.scans)
+
+
 def scan_ledger_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
     return scans.scan_ledger_mismatch(book.clean, scans.latest_status(book.tables.scans))
