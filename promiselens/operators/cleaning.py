@@ -196,11 +196,6 @@ def clean_latest(latest: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return df.select(*cols)
 
 
-def clean_shipments(ledger: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """De-duplicate (last version per order_id) and clean the raw ledger."""
-    return clean_latest(latest_versions(ledger), settings)
-
-
 # ---------------------------------------------------------------- data-quality reports
 
 

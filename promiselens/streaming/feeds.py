@@ -107,8 +107,3 @@ def current_state(spark: SparkSession, target: str, keys: list[str], before_batc
     cols = [c for c in versions.columns if c not in keys and c != "batch_id"]
     latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col("_v." + c).alias(c) for c in cols])
-
-
-def compact(spark: SparkSession, target: str, keys: list[str], out: str) -> None:
-    """Write the current state of a versioned table as one plain table at ``out``."""
-    current_state(spark, target, keys).write.mode("overwrite").parquet(out)
