@@ -3,6 +3,7 @@
 from promiselens.functions.columns import (
     clean_date,
     digits_only,
+    figures,
     mean_half_even,
     norm_two_sided_p,
     pct,
@@ -21,6 +22,7 @@ __all__ = [
     "attach_single_row",
     "clean_date",
     "digits_only",
+    "figures",
     "mean_half_even",
     "norm_two_sided_p",
     "number_rows",

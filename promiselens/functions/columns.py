@@ -118,3 +118,8 @@ def mean_half_even(units_sum, n, scale: int) -> Column:
     r = s - q * d
     rounded = F.when(r * 2 > d, q + 1).when(r * 2 < d, q).otherwise(F.when(q % 2 == 0, q).otherwise(q + 1))
     return F.when(d > 0, rounded.cast("double") / F.lit(10.0 ** scale))
+
+
+def figures(**values: Column) -> Column:
+    """The known values with their names, such as "days left 2, risk pct 71.5"."""
+    return F.concat_ws(", ", *(F.concat(F.lit(name.replace("_", " ") + " "), value.cast("string")) for name, value in values.items()))

@@ -24,9 +24,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from promiselens.functions import attach_single_row, stable_hash_int
+from promiselens.session import run_dir
 from promiselens.settings import DEFAULT, Settings
+from promiselens.sources.sinks import path_exists, write_table
 
 OUTCOME_CLASSES = ("Delivered On-Time", "Delivered Late", "RTO", "Lost")
+PROBABILITIES = ("p_on_time", "p_late", "p_rto", "p_lost")  # of these outcomes
 CATEGORICAL = ("carrier", "lane_class", "payment_mode", "order_dow")
 OUTCOME_NUMERIC = (
     "distance_km", "transit_sla_days", "package_amount", "attempt_number", "is_weekend_order",
@@ -36,6 +39,13 @@ NDR_NUMERIC = (
     "distance_km", "transit_sla_days", "package_amount", "is_weekend_order",
     "carrier_hist_ndr_rate", "lane_hist_ndr_rate",
 )
+# What scores are explained by: how often past shipments with the same trait came on time.
+TRAITS = ("carrier", "lane_class", "payment_mode", "order_dow", "attempt_number", "ndr_reason", "pickup_sla_breach")
+MIN_TRAIT_SHARE = 0.01  # of the closed shipments; so a trait has at most 100 values with a rate
+TRAINING_COLUMNS = tuple(dict.fromkeys((
+    "order_id", "outcome_label", "edd_met", "has_ndr", *TRAITS, *CATEGORICAL,
+    *(c for c in OUTCOME_NUMERIC + NDR_NUMERIC if "_hist_" not in c),
+)))
 _BUCKET_DIVISOR = 2 ** 32  # 48-bit hash -> 65,536 buckets
 
 
@@ -112,6 +122,19 @@ def attach_rates(df: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def _traits() -> Column:
+    return F.array(*(F.concat(F.lit(c.replace("_", " ") + " "), F.coalesce(F.col(c).cast("string"), F.lit("unknown"))) for c in TRAITS))
+
+
+def trait_rates(train: DataFrame) -> DataFrame:
+    """trait, on_time: the on-time share of closed shipments with each common trait; that of all has a null trait."""
+    on_time = (F.col("outcome_label") == OUTCOME_CLASSES[0]).cast("double").alias("on_time")
+    counted = train.select(F.explode(F.array_append(_traits(), F.lit(None))).alias("trait"), on_time)
+    counted = counted.groupBy("trait").agg(F.count(F.lit(1)).alias("n"), F.avg("on_time").alias("on_time"))
+    everything = counted.where("trait IS NULL").select(F.col("n").alias("rows"))
+    return attach_single_row(counted, everything).where(F.col("n") >= MIN_TRAIT_SHARE * F.col("rows")).select("trait", "on_time")
+
+
 # ---------------------------------------------------------------- model inputs
 
 
@@ -147,7 +170,7 @@ def _indexer(suffix: str) -> StringIndexer:
     )
 
 
-def fit_outcome_model(train: DataFrame, settings: Settings = DEFAULT, num_trees: int = 50, max_depth: int = 9) -> PipelineModel:
+def fit_outcome_model(train: DataFrame, settings: Settings = DEFAULT, max_depth: int = 9) -> PipelineModel:
     """Random forest over indexed categoricals and numerics, class-balanced."""
     data = train.withColumn("_w", _balanced_weight(train, "outcome_index", len(OUTCOME_CLASSES)))
     assembler = VectorAssembler(
@@ -156,7 +179,7 @@ def fit_outcome_model(train: DataFrame, settings: Settings = DEFAULT, num_trees:
     # every category needs a bin of its own, and unseen ones share another
     distinct = data.agg(*(F.count_distinct(f"{c}_cat") for c in CATEGORICAL)).first()
     forest = RandomForestClassifier(
-        featuresCol="outcome_features", labelCol="outcome_index", weightCol="_w", numTrees=num_trees,
+        featuresCol="outcome_features", labelCol="outcome_index", weightCol="_w", numTrees=settings.forest_trees,
         maxDepth=max_depth, minInstancesPerNode=5, maxBins=max(64, *(n + 1 for n in distinct)), seed=settings.seed,
         # node ids cached between levels and larger node groups: fewer passes over the data per tree level
         cacheNodeIds=True, maxMemoryInMB=1024,
@@ -176,7 +199,7 @@ def fit_ndr_model(train: DataFrame, settings: Settings = DEFAULT) -> PipelineMod
         inputCols=[f"{c}_ohe" for c in CATEGORICAL] + [f"{c}_num" for c in NDR_NUMERIC], outputCol="ndr_features"
     )
     logistic = LogisticRegression(
-        featuresCol="ndr_features", labelCol="ndr_label", weightCol="_w", maxIter=1000, regParam=0.01,
+        featuresCol="ndr_features", labelCol="ndr_label", weightCol="_w", maxIter=settings.logistic_iterations, regParam=0.01,
         elasticNetParam=0.0, standardization=True, predictionCol="ndr_prediction",
         probabilityCol="ndr_probability", rawPredictionCol="ndr_raw",
     )
@@ -185,11 +208,12 @@ def fit_ndr_model(train: DataFrame, settings: Settings = DEFAULT) -> PipelineMod
 
 @dataclass
 class RiskModels:
-    """The fitted models plus the training-split rate table they depend on."""
+    """The fitted models, the rates they depend on, and those that explain their scores."""
 
     outcome: PipelineModel | None
     ndr: PipelineModel | None
     rates: DataFrame
+    traits: DataFrame
 
     def save(self, path: str) -> None:
         if self.outcome is not None:
@@ -197,38 +221,53 @@ class RiskModels:
         if self.ndr is not None:
             self.ndr.write().overwrite().save(f"{path}/ndr_model")
         self.rates.write.mode("overwrite").parquet(f"{path}/rates")
+        self.traits.write.mode("overwrite").parquet(f"{path}/traits")
+
+    @staticmethod
+    def is_stored(spark: SparkSession, path: str) -> bool:
+        """Whether a ``save`` to ``path`` was completed."""
+        return path_exists(spark, f"{path}/traits/_SUCCESS")
+
+    def with_ndr(self, other: RiskModels) -> RiskModels:
+        """These models with the NDR model of ``other`` and its NDR rates."""
+        both = self.rates.withColumn("ndr_rate", F.lit(None).cast("double")).unionByName(
+            other.rates.withColumn("edd_rate", F.lit(None).cast("double"))
+        )
+        rates = both.groupBy("key_type", "key_value").agg(*(F.max(c).alias(c) for c in ("n", "edd_rate", "ndr_rate")))
+        return RiskModels(self.outcome, other.ndr, rates, self.traits)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RiskModels:
-        """The models and rates that ``save`` stored at ``path``."""
-        return cls(
-            PipelineModel.load(f"{path}/outcome_model"), PipelineModel.load(f"{path}/ndr_model"), spark.read.parquet(f"{path}/rates")
+        """What ``save`` stored at ``path``."""
+        outcome, ndr = (
+            PipelineModel.load(f"{path}/{name}") if path_exists(spark, f"{path}/{name}") else None for name in ("outcome_model", "ndr_model")
         )
+        return cls(outcome, ndr, spark.read.parquet(f"{path}/rates"), spark.read.parquet(f"{path}/traits"))
 
 
-def prepare_training(features: DataFrame, settings: Settings = DEFAULT) -> tuple[DataFrame, DataFrame]:
-    """Split rows with historical rates and model inputs, and the training-split rate table.
+def prepare_training(features: DataFrame, settings: Settings = DEFAULT) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split rows with historical rates and model inputs, and the rates and trait rates of the training split.
 
-    Both are persisted (memory, spilling to disk) because every fitting pass
-    re-reads them; a lost block is rebuilt from its lineage.
+    All are stored: every pass of a fit reads the rows, and Spark knows the real size of the small rate tables when
+    it joins them.
     """
-    split = stratified_split(training_rows(features), settings)
-    rates = target_encoding(split.where(F.col("split") == "train")).persist()
-    rows = model_inputs(attach_rates(split, rates)).persist()
-    return rows, rates
+    spark = features.sparkSession
+    path = run_dir(spark, "training")
+    split = write_table(stratified_split(training_rows(features).select(*TRAINING_COLUMNS), settings), f"{path}/split")
+    train = split.where(F.col("split") == "train")
+    rates = write_table(target_encoding(train), f"{path}/rates")
+    traits = write_table(trait_rates(train), f"{path}/traits")
+    return write_table(model_inputs(attach_rates(split, rates)), f"{path}/rows"), rates, traits
 
 
-def train_models(
-    features: DataFrame, settings: Settings = DEFAULT, num_trees: int = 50, outcome: bool = True, ndr: bool = True
-) -> tuple[RiskModels, DataFrame]:
+def train_models(features: DataFrame, settings: Settings = DEFAULT, outcome: bool = True, ndr: bool = True) -> tuple[RiskModels, DataFrame]:
     """Split, encode and fit the requested models; returns them with the split rows."""
-    rows, rates = prepare_training(features, settings)
-    train = rows.where(F.col("split") == "train")
+    rows, rates, traits = prepare_training(features, settings)
+    train = rows.where(F.col("split") == "train").persist()
     models = RiskModels(
-        fit_outcome_model(train, settings, num_trees) if outcome else None,
-        fit_ndr_model(train, settings) if ndr else None,
-        rates,
+        fit_outcome_model(train, settings) if outcome else None, fit_ndr_model(train, settings) if ndr else None, rates, traits
     )
+    train.unpersist()
     return models, rows
 
 
@@ -236,7 +275,9 @@ def _apply(models: RiskModels, df: DataFrame) -> DataFrame:
     if "outcome_index" not in df.columns:
         df = model_inputs(df)
     if models.outcome is not None:
-        df = models.outcome.transform(df).withColumn("p_on_time", vector_to_array("outcome_probability")[0])
+        df = models.outcome.transform(df).withColumn("_p", vector_to_array("outcome_probability"))
+        # the vector ends at the last outcome that the training rows had
+        df = df.withColumns({name: F.coalesce(F.get("_p", F.lit(i)), F.lit(0.0)) for i, name in enumerate(PROBABILITIES)})
     if models.ndr is not None:
         df = models.ndr.transform(df).withColumn("p_ndr", vector_to_array("ndr_probability")[1])
     return df
@@ -321,32 +362,19 @@ def feature_importance(models: RiskModels, spark) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 
-def risk_reason(settings: Settings = DEFAULT) -> Column:
-    """Up to seven reason clauses joined with '; ' (a default clause when none applies)."""
+def attach_risk_reason(df: DataFrame, traits: DataFrame) -> DataFrame:
+    """Add ``risk_reason``: the shipment's traits that went with fewer on-time deliveries than usual, worst first."""
     f = F.col
-
-    def pct(c: str) -> Column:
-        return F.concat(F.format_string("%.0f", f(c) * 100), F.lit("%"))
-
-    clauses = F.filter(
-        F.array(
-            F.when(f("attempt_number") >= 2, F.concat(f("attempt_number").cast("string"), F.lit(" delivery attempts already made"))),
-            F.when(f("has_ndr"), F.concat(F.lit("open non-delivery report ("), F.trim(f("ndr_reason")), F.lit(")"))),
-            F.when(
-                f("lane_hist_edd_rate") < f("carrier_hist_edd_rate") - 0.03,
-                F.concat(f("lane_class"), F.lit(" lanes deliver on time less often than average ("), pct("lane_hist_edd_rate"), F.lit(")")),
-            ),
-            F.when(
-                f("carrier_hist_edd_rate") < 0.83,
-                F.concat(f("carrier"), F.lit(" is on time for only "), pct("carrier_hist_edd_rate"), F.lit(" of shipments")),
-            ),
-            F.when(f("pickup_sla_breach"), F.lit("pickup was later than its SLA")),
-            F.when(f("distance_km") > 900, F.concat(F.lit("long-haul destination (about "), F.format_string("%.0f", f("distance_km")), F.lit(" km)"))),
-            F.when(f("is_cod") & (f("package_amount") > settings.cod_dispute_min_amount), F.lit("high-value cash-on-delivery order")),
-        ),
-        lambda x: x.isNotNull(),
-    )
-    return F.when(F.size(clauses) > 0, F.array_join(clauses, "; ")).otherwise(F.lit("no elevated risk signal"))
+    known = traits.where("trait IS NOT NULL")
+    by_trait = known.agg(F.map_from_entries(F.collect_list(F.struct("trait", "on_time"))).alias("_on_time"))
+    usual = traits.where("trait IS NULL").select(f("on_time").alias("_usual"))
+    found = F.transform(_traits(), lambda t: F.struct(F.try_element_at("_on_time", t).alias("on_time"), t.alias("trait")))
+    worse = F.sort_array(F.filter(found, lambda t: F.round(t["on_time"], 2) < F.round("_usual", 2)))
+    percent = lambda share: F.format_string("%.0f%%", 100 * share)
+    text = F.array_join(F.transform(worse, lambda t: F.concat(t["trait"], F.lit(": "), percent(t["on_time"]), F.lit(" on time"))), "; ")
+    reason = F.when(F.size(worse) > 0, F.concat(text, F.lit(" (all: "), percent(f("_usual")), F.lit(")")))
+    out = attach_single_row(attach_single_row(df, by_trait), usual)
+    return out.withColumn("risk_reason", F.coalesce(reason, F.lit("as often on time as other shipments"))).drop("_on_time", "_usual")
 
 
 def score_shipments(features: DataFrame, models: RiskModels, settings: Settings = DEFAULT) -> DataFrame:
@@ -372,11 +400,10 @@ def score_shipments(features: DataFrame, models: RiskModels, settings: Settings
         scored.withColumn("edd_risk_score", edd_score)
         .withColumn("ndr_risk_score", ndr_score)
         .withColumn("risk_tier", tier)
-        .withColumn("risk_reason", risk_reason(settings))
         .withColumn("recommended_action", action)
     )
-    return out.select(
+    return attach_risk_reason(out, models.traits).select(
         "order_id", "shipment_uid", "awb", "carrier", "lane_class", "customer_city", "current_status", "is_open",
-        "has_ndr", "ndr_reason", "attempt_number", "edd", "outcome_label", "p_on_time", "edd_risk_score",
+        "has_ndr", "ndr_reason", "attempt_number", "edd", "outcome_label", *PROBABILITIES, "edd_risk_score",
         "ndr_risk_score", "risk_tier", "risk_reason", "recommended_action",
     )

@@ -108,6 +108,8 @@ class Settings:
     # risk model
     seed: int = 42
     test_fraction: float = 0.2
+    forest_trees: int = 300
+    logistic_iterations: int = 1000
     high_risk_score: float = 60.0
     medium_risk_score: float = 30.0
     action_p1_score: float = 80.0

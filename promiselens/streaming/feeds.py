@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from promiselens.sources.sinks import is_file, path_exists
+
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``path`` (a folder, or one file, on any file system Spark reads).
@@ -61,24 +63,6 @@ def merging_writer(target: str, keys: list[str], to_rows, combine):
     return write
 
 
-def _on_store(spark: SparkSession, path: str):
-    """The Hadoop file system that holds ``path``, and the path there."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its (possibly distributed) file system."""
-    store, hpath = _on_store(spark, path)
-    return store.exists(hpath)
-
-
-def is_file(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a single file and not a folder."""
-    store, hpath = _on_store(spark, path)
-    return store.exists(hpath) and store.getFileStatus(hpath).isFile()
-
-
 def write_unseen(batch: DataFrame, batch_id: int, target: str, key: str, arrival: str) -> DataFrame:
     """Store the rows whose ``key`` no earlier micro-batch stored at ``target``, once each, and return them.
 

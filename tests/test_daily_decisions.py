@@ -67,8 +67,14 @@ def test_action_queue_is_dense_and_sorted(run, scored_pd):
     assert list(actions["action_id"]) == [f"ACT-{i:05d}" for i in range(1, n + 1)]
     rank = actions["priority"].map({"P1 - Urgent": 0, "P2 - High": 1, "P3 - Standard": 2})
     assert rank.notna().all() and rank.is_monotonic_increasing
-    high_open = scored_pd[(scored_pd["risk_tier"] == "High") & ~scored_pd["current_status"].isin(["Delivered", "RTO", "Lost"])]
-    assert (actions["source_agent"] == "EDD Risk Model").sum() == len(high_open)
+    assert not actions.duplicated(["subject_type", "subject"]).any()
+    shipments = set(actions.loc[actions["subject_type"] == "shipment", "subject"].astype(int))
+    assert shipments >= set(scored_pd.loc[scored_pd["is_open"] & (scored_pd["risk_tier"] == "High"), "order_id"])
+    urgent = run.ndr_queue.where("priority LIKE 'P1%' OR priority LIKE 'P2%'").toPandas()
+    assert shipments >= set(urgent["order_id"])
+    lanes = set(actions.loc[actions["subject_type"] == "lane", "subject"])
+    watched = run.watchlist.toPandas()
+    assert lanes >= set(watched["customer_city"] + " / " + watched["lane_class"])
 
 
 def test_funnel_matches_sources(run, scored_pd):
@@ -77,8 +83,8 @@ def test_funnel_matches_sources(run, scored_pd):
     assert funnel[1] == len(open_rows)
     assert funnel[3] == (open_rows["risk_tier"] == "High").sum()
     assert funnel[1] >= funnel[2] >= funnel[3]
-    listed = set(run.actions.toPandas()["entity"])
-    assert funnel[5] == open_rows["awb"].isin(listed).sum() <= funnel[1]
+    listed = set(run.actions.where("subject_type = 'shipment'").toPandas()["subject"].astype(int))
+    assert funnel[5] == open_rows["order_id"].isin(listed).sum() <= funnel[1]
 
 
 def test_waterfall_is_monotone_and_states_true_sums(run):
@@ -86,9 +92,10 @@ def test_waterfall_is_monotone_and_states_true_sums(run):
     assert [r["stage_no"] for r in rows] == list(range(1, 9))
     cumulative = [r["cumulative_adherence"] for r in rows]
     assert cumulative == sorted(cumulative)
-    outreach = re.match(r"(\d+) open High-risk shipments x (\d+)% assumed recovery = (\d+)", rows[1]["formula"])
-    count, percent, recovered = map(int, outreach.groups())
-    assert recovered == rows[1]["shipments_recovered"] == round(count * percent / 100)
+    for row in rows[1:7]:
+        base, percent, product = map(float, re.fullmatch(r"([\d.]+) .* x (\d+)% = ([\d.]+)", row["formula"]).groups())
+        assert product == pytest.approx(base * percent / 100, abs=0.0501)
+        assert row["shipments_recovered"] == pytest.approx(product, abs=0.551)
     assert all(r["shipments_recovered"] >= 0 for r in rows)
     features = run.features.toPandas()
     delivered = features["is_delivered"].sum()
