@@ -9,7 +9,7 @@ and falls back to a shuffle join beyond it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promiselens.functions import attach_single_row, stable_hash_int, title_case
@@ -246,3 +246,32 @@ def _whole():
     from pyspark.sql import Window
 
     return Window.partitionBy()
+
+
+def pincode_history(features: DataFrame) -> DataFrame:
+    """Delivery attempts, and those with a non-delivery report, in each shipment's pincode and area before its order day.
+
+    Attempts are added up per place and day first, so a busy pincode costs one row a day. The shipment's own attempt
+    does not count. Without pincode or order date the counts are null.
+    """
+    f = F.col
+    area = F.substring("customer_pincode", 1, 3)
+    rows = features.select("order_id", "order_date", "first_attempt_date", "has_ndr", f("customer_pincode").alias("pin"), area.alias("area"))
+    own = F.coalesce(f("first_attempt_date") < f("order_date"), F.lit(False)).cast("bigint")
+    out = rows.withColumn("own", own).withColumn("own_ndr", own * f("has_ndr").cast("bigint"))
+    for place in ("pin", "area"):
+        days = F.array(
+            F.struct(f("first_attempt_date").alias("day"), F.lit(1).alias("attempts"), f("has_ndr").cast("int").alias("ndr")),
+            F.struct(f("order_date").alias("day"), F.lit(0).alias("attempts"), F.lit(0).alias("ndr")),
+        )
+        daily = rows.select(place, F.inline(days)).where(f(place).isNotNull() & f("day").isNotNull())
+        daily = daily.groupBy(place, "day").agg(F.sum("attempts").alias("attempts"), F.sum("ndr").alias("ndr"))
+        earlier = Window.partitionBy(place).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        history = daily.select(
+            place, f("day").alias("order_date"), *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{place}_{c}") for c in ("attempts", "ndr"))
+        )
+        out = out.join(history, [place, "order_date"], "left")
+    return out.select(
+        "order_id", "area", *((f(f"{place}_{c}") - f(own)).alias(f"{place}_{c}")
+                              for place in ("pin", "area") for c, own in (("attempts", "own"), ("ndr", "own_ndr"))),
+    )

@@ -3,11 +3,13 @@ channel routing, the consolidated report, the call sheet and outreach content.""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promiselens.functions import attach_single_row, mean_half_even, number_rows, pct, text_list
-from promiselens.settings import DEFAULT, Settings
+from promiselens.settings import DEFAULT, NOT_APPLICABLE, OPEN_STATUSES, Settings
 
 PRIORITIES = ("P1 - Urgent", "P2 - High", "P3 - Standard")
 MANUAL_CALL, EMAIL, IVR = "Manual Agent Call", "Email", "IVR"
@@ -310,3 +312,29 @@ def reattempt_outcomes_by_carrier(features: DataFrame) -> DataFrame:
         F.count(F.when(f("is_lost"), 1)).alias("lost"),
     )
     return agg.withColumn("delivered_pct", pct("delivered", "shipments"))
+
+
+def ticket_changes(ledger: DataFrame, previous: dt.datetime, current: dt.datetime) -> DataFrame:
+    """Tickets to create, update or close so that open non-delivery cases at ``previous`` become those at ``current``.
+
+    An order's state at a time is its highest ``ingest_seq`` written before it, so versions that arrive later change
+    nothing. Status and reason are those at ``current``.
+    """
+    f = F.col
+    version = F.struct(F.trim("current_status").alias("status"), F.coalesce("ndr_reason", F.lit(NOT_APPLICABLE)).alias("reason"))
+
+    def state(at: dt.datetime) -> Column:
+        return F.max_by(version, F.when(f("updated_at") < F.lit(at), f("ingest_seq")))
+
+    def is_case(state: str) -> Column:
+        return F.coalesce(f(f"{state}.status").isin(*OPEN_STATUSES) & (f(f"{state}.reason") != NOT_APPLICABLE), F.lit(False))
+
+    states = ledger.where("order_id IS NOT NULL").groupBy("order_id").agg(state(previous).alias("old"), state(current).alias("new"))
+    change = (
+        F.when(is_case("new") & ~is_case("old"), F.lit("create"))
+        .when(is_case("old") & ~is_case("new"), F.lit("close"))
+        .when(is_case("new") & (f("old") != f("new")), F.lit("update"))
+    )
+    return states.withColumn("change", change).where("change IS NOT NULL").select(
+        "order_id", "change", f("new.status").alias("current_status"), f("new.reason").alias("ndr_reason")
+    )

@@ -9,6 +9,8 @@ so no separate de-duplication shuffle is needed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,3 +169,44 @@ def scan_attempt_reconciliation(features: DataFrame, attempts: DataFrame) -> Dat
         "order_id", "carrier", "current_status", "attempt_number", "failed_attempt_scans", "scan_attempts",
         F.when(f("attempt_number").isNull(), F.lit("ledger_unknown")).otherwise(kind).alias("kind"),
     )
+
+
+def open_backlog_history(features: DataFrame, scans: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Per day and carrier: shipments opened, closed, open at the day's end, and those of them past their promise.
+
+    A shipment opens with its first scan and closes with its first final one. Each becomes a few dated changes, which
+    are added up per carrier and day before the running totals, so no shipment is repeated for the days it is open.
+    """
+    f = F.col
+    spans = scans.groupBy("order_id").agg(
+        F.to_date(F.min("scan_ts")).alias("opened"),
+        F.to_date(F.min(F.when(f("status").isin(*FINAL_STATUSES), f("scan_ts")))).alias("closed"),
+    )
+    late_from = F.greatest("opened", "edd")  # greatest skips nulls
+    is_late = f("edd").isNotNull() & (f("closed").isNull() | (late_from < f("closed")))
+
+    def change(day: Column, opened: int, closed: int, past: int) -> Column:
+        values = (("opened", opened), ("closed", closed), ("past", past))
+        return F.struct(day.alias("day"), *(F.lit(n).cast("bigint").alias(name) for name, n in values))
+
+    changes = F.array(
+        change(f("opened"), 1, 0, 0), change(f("closed"), 0, 1, 0),
+        change(F.when(is_late, late_from), 0, 0, 1), change(F.when(is_late, f("closed")), 0, 0, -1),
+    )
+    before = first - dt.timedelta(days=1)  # stands for all earlier days
+    dated = (
+        features.select("order_id", "carrier", "edd").join(spans, "order_id")
+        .select("carrier", F.inline(changes)).where(f("day").isNotNull())
+        .groupBy("carrier", F.greatest("day", F.lit(before)).alias("day"))
+        .agg(*(F.sum(c).alias(c) for c in ("opened", "closed", "past")))
+    )
+    # All days of each carrier, from the few rows that are left.
+    every_day = F.explode(F.sequence(F.lit(before), F.lit(last)))
+    days = dated.groupBy("carrier").agg(F.map_from_entries(F.collect_list(F.struct("day", F.struct("opened", "closed", "past")))).alias("by_day"))
+    rows = days.select("carrier", "by_day", every_day.alias("as_of")).withColumn("d", F.try_element_at("by_day", f("as_of")))
+    rows = rows.select("carrier", "as_of", *(F.coalesce(f(f"d.{c}"), F.lit(0)).alias(c) for c in ("opened", "closed", "past")))
+    so_far = Window.partitionBy("carrier").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select(
+        "as_of", "carrier", "opened", "closed", F.sum(f("opened") - f("closed")).over(so_far).alias("open_end"),
+        F.sum("past").over(so_far).alias("past_promise"),
+    ).where(f("as_of") >= F.lit(first))

@@ -31,6 +31,7 @@ from promiselens.operators import (
     waterfall,
 )
 from promiselens.plans.book import ShipmentBook
+from promiselens.plans.outputs import writes
 from promiselens.session import run_dir
 from promiselens.settings import DEFAULT, Settings
 from promiselens.sources.sinks import write_record, write_table
@@ -124,10 +125,10 @@ class DailyRun:
 
     @cached_property
     def actions(self) -> DataFrame:
-        sources = actions.action_sources(
-            self.alerts, self.padding, self.scored, self.lanes, self.mix, self.ndr_queue, self.cod_queue, self.settings
+        steps = actions.proposed_steps(
+            self.alerts, self.ndr_queue, self.cod_queue, self.lanes, self.watchlist, self.mix, self.padding, self.settings
         )
-        return self._stage("action_queue", actions.action_queue(sources))
+        return self._stage("action_queue", actions.action_queue(steps))
 
     @cached_property
     def funnel(self) -> DataFrame:
@@ -168,6 +169,12 @@ def lane_open_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return DailyRun(spark, data_dir).lane_risk
 
 
+@writes(partition_by=["queue"])
+def team_work_queues(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = DailyRun(spark, data_dir)
+    return alerts.work_queues(run.alerts, run.ndr_queue, run.cod_queue, run.settings)
+
+
 def action_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return DailyRun(spark, data_dir).actions
 

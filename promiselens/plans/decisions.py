@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from promiselens.operators import carrier_mix, padding, scorecards
 from promiselens.plans.book import ShipmentBook
 from promiselens.plans.outputs import writes
+from promiselens.session import run_dir
+from promiselens.sources.sinks import write_table
 
 
 def _padding(book: ShipmentBook) -> tuple[DataFrame, DataFrame]:
@@ -41,6 +43,18 @@ def carrier_mix_ztest(spark: SparkSession, data_dir: str) -> DataFrame:
     return carrier_mix.carrier_mix_ztest(scorecards.carrier_lane_scorecard(book.features), book.settings)
 
 
+@writes()
+def carrier_mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    book = ShipmentBook(spark, data_dir)
+    scorecard = write_table(scorecards.carrier_lane_scorecard(book.features), run_dir(spark, "carrier_lane_scorecard"))
+    return carrier_mix.carrier_mix_plan(scorecard, carrier_mix.carrier_mix_ztest(scorecard, book.settings), book.settings)
+
+
+def sustained_carrier_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    book = ShipmentBook(spark, data_dir)
+    return carrier_mix.sustained_carrier_gaps(book.features, book.settings)
+
+
 @writes(
     returns=(
         "customer_city", "lane_class", "reasons", "dominant_carrier", "share_pct", "carrier_adherence_pct", "gap_pp",

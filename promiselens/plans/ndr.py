@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from promiselens.operators import ndr
@@ -69,3 +71,13 @@ def ndr_care_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reattempt_outcomes_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     return ndr.reattempt_outcomes_by_carrier(ShipmentBook(spark, data_dir).features)
+
+
+@writes()
+def ndr_ticket_sync(
+    spark: SparkSession,
+    data_dir: str,
+    previous: dt.datetime = dt.datetime(2026, 2, 26, tzinfo=dt.timezone.utc),
+    current: dt.datetime = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    return ndr.ticket_changes(ShipmentBook(spark, data_dir).tables.ledger, previous, current)

@@ -34,9 +34,9 @@ def writes(record: bool = False, partition_by: Sequence[str] = (), returns: Sequ
 
     def wrap(fn: Query) -> Query:
         @functools.wraps(fn)
-        def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        def run(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
             path = output_dir(spark, fn.__name__)
-            table = write_table(fn(spark, data_dir), f"{path}/table", partition_by)
+            table = write_table(fn(spark, data_dir, **parameters), f"{path}/table", partition_by)
             if record:  # the record is written from the stored table: the query runs once
                 write_record(table, f"{path}/record")
             return table.select(*returns) if returns else table

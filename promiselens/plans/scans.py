@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from promiselens.operators import scans
@@ -33,3 +35,10 @@ def stuck_open_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_attempt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
     return scans.scan_attempt_reconciliation(book.features, scans.scan_attempts(book.tables.scans))
+
+
+def open_backlog_history(
+    spark: SparkSession, data_dir: str, first: dt.date = dt.date(2026, 1, 1), last: dt.date = dt.date(2026, 3, 5)
+) -> DataFrame:
+    book = ShipmentBook(spark, data_dir)
+    return scans.open_backlog_history(book.features, book.tables.scans, first, last)

@@ -64,3 +64,8 @@ def order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def exception_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments per exception category and outcome label."""
     return features.exception_mix(ShipmentBook(spark, data_dir).features)
+
+
+@writes()
+def pincode_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.pincode_history(ShipmentBook(spark, data_dir).features)
