@@ -2,16 +2,15 @@
 
 The ledger holds several exported versions of some orders. The survivor of an
 order is its version with the highest ``ingest_seq``; it is chosen with one
-hash aggregation (``max_by`` over a struct), which needs no sort and combines
-map-side before the shuffle on ``order_id``.
+shuffle on ``order_id`` and a sort inside its partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promiselens.functions import attach_single_row, clean_date, digits_only, sha256_hex, text_list, title_case
+from promiselens.functions import attach_single_row, clean_date, digits_only, sha256_hex, title_case
 from promiselens.settings import (
     DATE_COLUMNS,
     DEFAULT,
@@ -52,23 +51,16 @@ def split_accepted(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------------- de-duplication
 
 
-def latest_versions(ledger: DataFrame, keep_null_id: bool = False) -> DataFrame:
-    """One row per order_id: the version with the highest ingest_seq, plus ``versions``.
+def latest_versions(ledger: DataFrame) -> DataFrame:
+    """One row per order_id: the version with the highest ingest_seq, plus ``versions``, the ledger rows of the id.
 
-    ``versions`` counts the ledger rows of the id. With ``keep_null_id`` the
-    rows without an order_id form one extra group (used for row accounting).
+    The ledger is shuffled and sorted once; columns that a query doesn't use are pruned from the scan.
     """
-    others = [c for c in ledger.columns if c != "order_id"]
-    # One max_by per column rather than one over a struct of all columns: ingest_seq never
-    # repeats, so every column comes from the same version, and the optimizer can drop the
-    # aggregates (and scan columns) a query does not use, such as the personal-data text.
-    grouped = ledger.groupBy("order_id").agg(
-        *[F.max_by(c, "ingest_seq").alias(c) for c in others],
-        F.count(F.lit(1)).alias("versions"),
+    order = Window.partitionBy("order_id")
+    ranked = ledger.where(F.col("order_id").isNotNull()).select(
+        "*", F.row_number().over(order.orderBy(F.desc("ingest_seq"))).alias("_rank"), F.count(F.lit(1)).over(order).alias("versions")
     )
-    if not keep_null_id:
-        grouped = grouped.where(F.col("order_id").isNotNull())
-    return grouped.select("order_id", *others, "versions")
+    return ranked.where("_rank = 1").select("order_id", *(c for c in ledger.columns if c != "order_id"), "versions")
 
 
 def duplicate_survivors(ledger: DataFrame) -> DataFrame:
@@ -161,19 +153,19 @@ def clean_latest(latest: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     columns, ``dq_flags`` (';'-joined in fixed rule order, '' when none) and the
     provenance literal ``data_confidence_core``.
     """
-    fence = _upper_fence(latest, settings)
-    df = attach_single_row(latest, fence)
+    # A scalar subquery: the quartiles are only computed for queries that use ``dq_flags``.
+    fence = _upper_fence(latest, settings).scalar()
     parsed = {c: clean_date(c) for c in DATE_COLUMNS}
     pin = F.trim("customer_pincode")
     pin_ok = digits_only("customer_pincode", 6)
     amount = F.col("package_amount")
     wh = F.col("warehouse_pincode")
-    flags = text_list(
+    rules = (
         (F.col("versions") > 1, DQ_FLAGS[0]),
         (parsed["pickup_date"] < parsed["order_date"], DQ_FLAGS[1]),
         (parsed["delivery_date"] < parsed["pickup_date"], DQ_FLAGS[2]),
         (~pin_ok, DQ_FLAGS[3]),
-        (amount > F.col("_upper_fence"), DQ_FLAGS[4]),
+        (amount > fence, DQ_FLAGS[4]),
         (amount > settings.entry_error_amount, DQ_FLAGS[5]),
         (
             parsed["first_attempt_date"].isNull()
@@ -192,8 +184,8 @@ def clean_latest(latest: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     cols = [replaced.get(c, F.col(c)).alias(c) for c in keep]
     cols += [parsed[c].alias(c) for c in DATE_COLUMNS]
     cols += masked_pii(latest)
-    cols += [F.array_join(flags, ";").alias("dq_flags"), F.lit("ACTUAL").alias("data_confidence_core")]
-    return df.select(*cols)
+    cols += [F.concat_ws(";", *(F.when(met, F.lit(flag)) for met, flag in rules)).alias("dq_flags"), F.lit("ACTUAL").alias("data_confidence_core")]
+    return latest.select(*cols)
 
 
 # ---------------------------------------------------------------- data-quality reports
@@ -203,19 +195,15 @@ def dq_flag_counts(ledger: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     """Cleaning metadata as (measure, value) rows, every measure present.
 
     rows_in / rows_out / duplicates_removed, one count per dq flag and one
-    count of unparsable (non-null) text per date column, all from a single
-    aggregation over the de-duplicated ledger.
+    count of unparsable (non-null) text per date column.
     """
-    groups = latest_versions(ledger, keep_null_id=True)
-    survivors = groups.where(F.col("order_id").isNotNull())
-    known = F.col("order_id").isNotNull()
-    rows = groups.agg(
-        F.sum("versions").alias("rows_in"),
-        F.count("order_id").alias("rows_out"),
-        *[
-            F.count(F.when(known & F.col(c).isNotNull() & clean_date(c).isNull(), 1)).alias(f"{c}_unparsed")
-            for c in DATE_COLUMNS
-        ],
+    survivors = latest_versions(ledger)
+    rows = attach_single_row(
+        survivors.agg(
+            F.count(F.lit(1)).alias("rows_out"),
+            *[F.count(F.when(F.col(c).isNotNull() & clean_date(c).isNull(), 1)).alias(f"{c}_unparsed") for c in DATE_COLUMNS],
+        ),
+        ledger.agg(F.count(F.lit(1)).alias("rows_in")),
     ).withColumn("duplicates_removed", F.col("rows_in") - F.col("rows_out"))
     flags = clean_latest(survivors, settings).agg(
         *[F.count(F.when(F.array_contains(F.split("dq_flags", ";"), f), 1)).alias(f) for f in DQ_FLAGS]

@@ -6,6 +6,7 @@ import pytest
 
 from catalogue import PLAN_MODULES
 from promiselens.plans import daily, dashboard, lanes, scans
+from promiselens.plans.book import ShipmentBook
 
 BATCH_QUERIES = [
     (lanes, "lane_scorecard"), (lanes, "lane_trend"), (dashboard, "cod_remittance_queue"), (dashboard, "kpi_core"),
@@ -26,11 +27,14 @@ def test_no_python_udf_and_no_cartesian(spark, data_root, module, name):
     assert "BroadcastNestedLoopJoin BuildRight, Inner" not in plan, name
 
 
-def test_unused_personal_columns_are_not_read(spark, data_root):
-    plan = _plan(dashboard.cod_remittance_queue(spark, str(data_root / "sf0.001")))
-    assert "ReadSchema" in plan
-    for column in ("customer_name", "customer_phone", "customer_address", "warehouse_address"):
+def test_features_read_the_ledger_once_and_only_the_columns_they_need(spark, data_root):
+    features = ShipmentBook(spark, str(data_root / "sf0.001")).features
+    plan = _plan(features.select("order_id", "edd_met", "carrier", "has_ndr"))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "ingest_seq" in line]
+    assert len(scans) == 1 and "Exchange hashpartitioning(order_id" in plan
+    for column in ("customer_name", "customer_phone", "customer_address", "warehouse_address", "package_amount"):
         assert column not in plan, column
+    assert "SortAggregate" not in plan
 
 
 def test_no_python_udfs_declared_in_library():
