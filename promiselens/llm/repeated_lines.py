@@ -18,6 +18,7 @@ LEAST_CHARS = 30  # shorter lines are left alone: headings, list items, code
 MAX_EDITS = 1
 FEW = 50  # lines that share a segment and are compared directly
 FINE_SEGMENTS = 64
+COPY_LENGTH = 0.7  # of the longer document, from which on the shorter one may be its near copy
 BUCKETS = 1 << 20  # of ids, to skip most lines that aren't wanted before the shuffle
 
 
@@ -70,11 +71,8 @@ def _wanted(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     return some.drop("bucket").join(wanted, "id")
 
 
-def first_lines(docs: DataFrame, few: int = FEW, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """``id`` (doc_id, line_no) of every long line without an equal or nearly equal one before it.
-
-    Lines are ordered by doc_id and line_no. Rows that repeat a doc_id, or have none, count as one document.
-    """
+def _compared(docs: DataFrame, few: int, least_chars: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All long lines by their hashes, the first one of each text, and pairs (a, b) of these that are nearly equal."""
     spark, line = docs.sparkSession, F.col("line")
     keys = {
         f"{name}{i}": segment_key(line, MAX_EDITS + 1, F.lit(i), dropped)
@@ -88,7 +86,7 @@ def first_lines(docs: DataFrame, few: int = FEW, least_chars: int = LEAST_CHARS)
         *(key.alias(name) for name, key in keys.items()),
     )
     distinct = write_table(
-        found.groupBy("h1", "h2", *keys).agg(F.min("id").alias("id")).drop("h1", "h2"), run_dir(spark, "lines")
+        found.groupBy("h1", "h2", *keys).agg(F.min("id").alias("id")), run_dir(spark, "lines")
     )
     own, shorter = (F.array(*(k for k in keys if k.startswith(name))) for name in ("own", "shorter"))
     keyed = _keyed(distinct, own, shorter)
@@ -113,9 +111,40 @@ def first_lines(docs: DataFrame, few: int = FEW, least_chars: int = LEAST_CHARS)
         .join(lines.withColumnRenamed("id", "b"), "b")
         .where(F.levenshtein("earlier", "line", MAX_EDITS) >= 0)
     )
+    return found.select("id", "h1", "h2"), distinct.select("id", "h1", "h2"), near.select("a", "b")
+
+
+def first_lines(docs: DataFrame, few: int = FEW, least_chars: int = LEAST_CHARS) -> DataFrame:
+    """``id`` (doc_id, line_no) of every long line without an equal or nearly equal one before it.
+
+    Lines are ordered by doc_id and line_no. Rows that repeat a doc_id, or have none, count as one document.
+    """
+    _, distinct, near = _compared(docs, few, least_chars)
     return distinct.select("id").join(near.select(F.col("b").alias("id")), "id", "left_anti")
 
 
+def line_holders(docs: DataFrame, few: int = FEW, least_chars: int = LEAST_CHARS) -> DataFrame:
+    """doc_id, line_no, holder and first of every long line.
+
+    ``holder`` is the first document with this line or a nearly equal one; ``first`` is false for repeats.
+    """
+    found, distinct, near = _compared(docs, few, least_chars)
+    earlier = near.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("earlier"))
+    origins = distinct.join(earlier, "id", "left").select("h1", "h2", F.coalesce("earlier", "id").alias("origin"))
+    return found.join(origins, ["h1", "h2"]).select(
+        "id.*", F.col("origin.doc_id").alias("holder"), F.col("id").eqNullSafe(F.col("origin")).alias("first")
+    )
+
+
+def _related(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Documents that may be near copies of each other: about as long, and one repeats a line of the other."""
+    sizes = docs.groupBy("doc_id").agg(F.sum(F.char_length("text")).alias("size"))
+    pairs = lines.where("doc_id <> holder").select("doc_id", "holder").distinct()
+    sized = pairs.join(sizes, "doc_id").join(sizes.select(F.col("doc_id").alias("holder"), F.col("size").alias("other")), "holder")
+    alike = sized.where(F.least("size", "other") >= COPY_LENGTH * F.greatest("size", "other"))
+    return alike.select(F.explode(F.array("doc_id", "holder")).alias("doc_id")).distinct()
+
+
 def _first_numbers(docs: DataFrame, few: int, least_chars: int) -> DataFrame:
     firsts = first_lines(docs, few, least_chars)
     return firsts.groupBy(F.col("id.doc_id").alias("_id")).agg(F.sort_array(F.collect_list("id.line_no")).alias("_firsts"))
@@ -137,19 +166,40 @@ def repeated_lines(docs: DataFrame, few: int = FEW, least_chars: int = LEAST_CHA
     )
 
 
+def _with_lines(docs: DataFrame, numbers: DataFrame, text: Column) -> DataFrame:
+    """The documents with a text made from their line ``numbers`` (by _id); ``n_chars`` follows it."""
+    joined = docs.join(numbers, F.col("doc_id").eqNullSafe(F.col("_id")), "left").withColumn("text", text)
+    if "n_chars" in docs.columns:
+        joined = joined.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return joined.select(*docs.columns)
+
+
 def drop_repeated_lines(docs: DataFrame, few: int = FEW, least_chars: int = LEAST_CHARS) -> DataFrame:
     """The documents without their repeated lines; ``n_chars`` follows the new text.
 
     A document whose long lines are all repeats is a copy as a whole. It stays as it is, for a search of
     duplicate documents to judge.
     """
-    firsts = _first_numbers(docs, few, least_chars)
     kept = F.filter(_split(F.col("text")), lambda x, i: (F.char_length(x) < least_chars) | F.array_contains("_firsts", i))
     text = F.when(F.col("_firsts").isNotNull() & F.col("text").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("text"))
-    joined = docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("_id")), "left").withColumn("text", text)
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return joined.select(*docs.columns)
+    return _with_lines(docs, _first_numbers(docs, few, least_chars), text)
+
+
+def drop_lines_of_unlike(docs: DataFrame, few: int = FEW, least_chars: int = LEAST_CHARS) -> DataFrame:
+    """The documents without lines that repeat those of quite different ones; ``n_chars`` follows the new text.
+
+    Possible copies and their originals stay whole, so that a search of near-duplicates sees what they share. Lines
+    that one of them was the first to have stay everywhere, as that document may be dropped. Once one of each group
+    is left, ``drop_repeated_lines`` takes out the rest.
+    """
+    lines = write_table(line_holders(docs, few, least_chars), run_dir(docs.sparkSession, "holders"))
+    related = write_table(_related(docs, lines), run_dir(docs.sparkSession, "related"))
+    repeats = lines.where("NOT first").join(related, "doc_id", "left_anti")
+    repeats = repeats.join(related.withColumnRenamed("doc_id", "holder"), "holder", "left_anti")
+    numbers = repeats.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_repeats"))
+    kept = F.filter(_split(F.col("text")), lambda x, i: ~F.array_contains("_repeats", i))
+    text = F.when(F.col("_repeats").isNotNull() & F.col("text").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("text"))
+    return _with_lines(docs, numbers, text)
 
 
 def document_line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
