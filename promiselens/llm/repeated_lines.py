@@ -177,11 +177,11 @@ def _with_lines(docs: DataFrame, numbers: DataFrame, text: Column) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, few: int = FEW, least_chars: int = LEAST_CHARS) -> DataFrame:
     """The documents without their repeated lines; ``n_chars`` follows the new text.
 
-    A document whose long lines are all repeats is a copy as a whole. It stays as it is, for a search of
-    duplicate documents to judge.
+    Of a document whose long lines are all repeats, only the short lines stay.
     """
-    kept = F.filter(_split(F.col("text")), lambda x, i: (F.char_length(x) < least_chars) | F.array_contains("_firsts", i))
-    text = F.when(F.col("_firsts").isNotNull() & F.col("text").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("text"))
+    first = lambda i: F.coalesce(F.array_contains("_firsts", i), F.lit(False))
+    kept = F.filter(_split(F.col("text")), lambda x, i: (F.char_length(x) < least_chars) | first(i))
+    text = F.when(F.col("text").isNotNull(), F.array_join(kept, "\n"))
     return _with_lines(docs, _first_numbers(docs, few, least_chars), text)
 
 
