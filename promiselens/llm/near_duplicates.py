@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promiselens.llm.components import connected_components
+from promiselens.llm.quality import binomial_cdf
 from promiselens.llm.words import LOWER_ASCII, mix, shingle_hashes, texts, word_hashes
 from promiselens.session import run_dir
 from promiselens.sources.sinks import write_table
@@ -30,9 +31,6 @@ BRANCHES = 2  # tokens chosen for each further level
 MAX_DEPTH = 9
 NODE_LIMIT = 4096  # documents of a node that is compared exhaustively
 BLOCK_SHINGLES = 4_000_000  # shingles that one confirming task holds of a cluster, twice
-SLACK = 0.15  # below the threshold, three standard deviations of an estimate by 64 tokens
-
-_SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _shingles(data: np.ndarray | None, size: int) -> np.ndarray:
@@ -43,12 +41,12 @@ def _shingles(data: np.ndarray | None, size: int) -> np.ndarray:
     return np.unique(shingle_hashes(words, size))
 
 
-def _tokens(shingles: np.ndarray) -> np.ndarray:
+def _tokens(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """The 16 low bits of the mixed minimum of every coordinate."""
-    least = np.full(TOKENS, np.iinfo(np.uint64).max, np.uint64)
+    least = np.full(seeds.size, np.iinfo(np.uint64).max, np.uint64)
     for i in range(0, shingles.size, 4096):
         part = shingles[i : i + 4096]
-        np.minimum(least, (part[:, None] * _SEEDS).min(0), out=least)
+        np.minimum(least, (part[:, None] * seeds).min(0), out=least)
     return mix(least).astype(np.uint16)
 
 
@@ -68,8 +66,16 @@ def trees_for(threshold: float, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - threshold**FIRST_DEPTH))
 
 
+def least_alike(threshold: float, recall: float) -> int:
+    """The most tokens that may be asked for, so that two sets at the threshold have them with this probability."""
+    return next(k for k in range(TOKENS, -1, -1) if k == 0 or binomial_cdf(k - 1, TOKENS, threshold) <= 1 - recall)
+
+
 def sketch(docs: DataFrame, shingle_words: int, trees: int) -> DataFrame:
-    """doc_id, number of shingles, a 128-bit key of the set, its tokens, and its first node in every tree."""
+    """doc_id, number of shingles, a 128-bit key of the set, its tokens, and its first node in every tree.
+
+    No two trees share a token at their first level, so that they miss a pair independently.
+    """
     kind = T.StructType(
         [
             T.StructField("n_shingles", T.LongType()),
@@ -81,7 +87,8 @@ def sketch(docs: DataFrame, shingle_words: int, trees: int) -> DataFrame:
 
     @F.arrow_udf(kind)
     def of_text(column: pa.Array) -> pa.Array:
-        chosen = [_coordinates(tree, 0, 0, FIRST_DEPTH) for tree in range(trees)]
+        chosen = np.arange(trees * FIRST_DEPTH).reshape(trees, FIRST_DEPTH)
+        seeds = mix(np.arange(1, max(TOKENS, chosen.size) + 1, dtype=np.uint64)) | np.uint64(1)
         roots = np.arange(trees, dtype=np.uint64)
         sizes, keys, tokens, nodes = [], [], [], []
         for data in texts(column):
@@ -91,9 +98,9 @@ def sketch(docs: DataFrame, shingle_words: int, trees: int) -> DataFrame:
                 keys.append(None), tokens.append(None), nodes.append(None)
                 continue
             keys.append(np.array([found.sum(), mix(found).sum()], np.uint64).tobytes())
-            own = _tokens(found)
-            tokens.append(own.tobytes())
-            nodes.append(_node(roots, own[np.array(chosen)]).tobytes())
+            own = _tokens(found, seeds)
+            tokens.append(own[:TOKENS].tobytes())
+            nodes.append(_node(roots, own[chosen]).tobytes())
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), *(pa.array(x, pa.binary()) for x in (keys, tokens, nodes))], kind.names
         )
@@ -182,8 +189,8 @@ def _compare_nodes(least: int):
     return run
 
 
-def loose_links(sets: DataFrame, threshold: float, node_limit: int = NODE_LIMIT) -> DataFrame:
-    """Links between sets that share a node and look similar by their tokens."""
+def loose_links(sets: DataFrame, least: int, node_limit: int = NODE_LIMIT) -> DataFrame:
+    """Links between sets that share a node and at least so many tokens."""
     nodes, small, depth = _first_nodes(sets), [], FIRST_DEPTH
     while True:
         sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -198,7 +205,6 @@ def loose_links(sets: DataFrame, threshold: float, node_limit: int = NODE_LIMIT)
     members = small[0].select("node", "doc_id")
     for more in small[1:]:
         members = members.union(more.select("node", "doc_id"))
-    least = math.ceil((threshold - SLACK) * TOKENS)
     return (
         members.join(sets.select("doc_id", "tokens"), "doc_id")
         .select("node", "doc_id", "tokens")
@@ -270,18 +276,20 @@ def near_duplicates(
 
     Documents are linked if their sets of ``shingle_words``-word shingles (A-Z in lower case) have a Jaccard
     similarity of ``percent`` % or more; a component is what links join, named by its smallest doc_id, and only
-    that document is kept. ``recall`` is the least probability that two documents right at the threshold meet.
+    that document is kept. ``recall`` is the least probability that two documents right at the threshold are compared
+    in full, as long as no node of the first level has more than ``node_limit`` documents.
     Texts that are null or have no words are linked with nothing. Rows without a doc_id are returned unlinked and
     kept. Rows that repeat a doc_id count as one document.
     """
     spark = docs.sparkSession
-    sketches = write_table(sketch(docs, shingle_words, trees_for(percent / 100, recall)), run_dir(spark, "sketches"))
+    threshold, each = percent / 100, (1 + recall) / 2  # half of the misses for the trees, half for the tokens
+    sketches = write_table(sketch(docs, shingle_words, trees_for(threshold, each)), run_dir(spark, "sketches"))
     named = sketches.where("doc_id IS NOT NULL AND set_key IS NOT NULL")
     copies = named.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     one_each = write_table(
         named.join(copies, "set_key").where("doc_id = first_id").dropDuplicates(["doc_id"]), run_dir(spark, "sets")
     )
-    clusters = connected_components(loose_links(one_each, percent / 100, node_limit))
+    clusters = connected_components(loose_links(one_each, least_alike(threshold, each), node_limit))
     clusters = clusters.join(one_each.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     linked = connected_components(confirmed_links(docs, clusters, shingle_words, percent))
     placed = copies.join(linked, F.col("first_id") == F.col("node"), "left").select(
