@@ -64,17 +64,17 @@ def _rarest(windows: DataFrame, documents: DataFrame, size: int) -> DataFrame:
     return best.where("best.n > 0").select("window", "best.offset", "best.shingle")
 
 
-def find_windows(documents: DataFrame, windows: DataFrame) -> DataFrame:
+def find_windows(documents: DataFrame, windows: DataFrame, at_once: int = WINDOWS_AT_ONCE) -> DataFrame:
     """doc_id, text_key, start (in words, from 0) and ``window`` for every place where one of ``windows`` occurs.
 
-    ``documents`` has doc_id, text_key and ``words``. Windows go to all executors, ``WINDOWS_AT_ONCE`` at a time, so
+    ``documents`` has doc_id, text_key and ``words``. Windows go to all executors, ``at_once`` at a time, so
     the documents are never shuffled; more windows take more passes.
     """
     folder = run_dir(documents.sparkSession, "benchmark-windows")
     windows = write_table(windows.select("window", F.least(F.size("window"), F.lit(SHINGLE)).alias("shingled")).distinct(), folder)
     found = [documents.select("doc_id", "text_key", F.lit(0).alias("start"), F.col("words").alias("window")).limit(0)]
     for size, count in sorted(map(tuple, windows.groupBy("shingled").count().collect())):
-        passes = -(-count // WINDOWS_AT_ONCE)
+        passes = -(-count // at_once)
         for i in range(passes):
             own = windows.where((F.col("shingled") == size) & (F.pmod(F.xxhash64("window"), F.lit(passes)) == i))
             prefixes = write_table(_rarest(own, documents, size), f"{folder}-{size}-{i}")
@@ -86,7 +86,7 @@ def find_windows(documents: DataFrame, windows: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
-def find_passages(documents: DataFrame, benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
+def find_passages(documents: DataFrame, benchmark: DataFrame, length: int = WINDOW, at_once: int = WINDOWS_AT_ONCE) -> DataFrame:
     """doc_id, n_words, ``hit_words`` and ``item_ids`` for every row of ``documents``.
 
     ``hit_words`` lists the places (from 0, ascending) of all words inside a passage of ``length`` words that a benchmark
@@ -96,7 +96,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, length: int = WIND
     """
     keyed = documents.select("doc_id", F.coalesce(F.xxhash64("text"), F.lit(0)).alias("text_key"), "text")
     shared = item_windows(benchmark, length)
-    met = find_windows(keyed.select("doc_id", "text_key", words_of(F.col("text")).alias("words")), shared.select("window"))
+    met = find_windows(keyed.select("doc_id", "text_key", words_of(F.col("text")).alias("words")), shared.select("window"), at_once)
     met = write_table(met, run_dir(documents.sparkSession, "benchmark-passages"))
     inside = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.size("window") - 1)))
     key = ["doc_id", "text_key"]

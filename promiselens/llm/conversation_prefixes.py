@@ -112,24 +112,25 @@ def _peel_level(ended: DataFrame, below: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _large_levels(paths: DataFrame) -> tuple[int, int]:
+def _large_levels(paths: DataFrame, group_turns: int) -> tuple[int, int]:
     """The deepest level with a subtree too large for one task (0 if none), and the number of turns below it."""
     turns = paths.select(F.size("keys").alias("length"), F.posexplode("keys").alias("above", "node"))
     under = turns.groupBy("node").agg(
         (F.max("above") + 1).alias("depth"), F.sum(F.col("length") - F.col("above")).alias("turns"), F.count("*").alias("paths")
     )
-    top = under.where((F.col("paths") > 1) & (F.col("turns") > GROUP_TURNS)).agg(F.max("depth")).first()[0] or 0
+    top = under.where((F.col("paths") > 1) & (F.col("turns") > group_turns)).agg(F.max("depth")).first()[0] or 0
     return top, turns.where(F.col("above") >= top).count()
 
 
-def prefix_tree(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
+def prefix_tree(conversations: DataFrame, group_turns: int = GROUP_TURNS) -> tuple[DataFrame, DataFrame]:
     """The tree of shared beginnings, and the node at which each conversation ends.
 
     ``conversations`` has a unique conv_id and ``turns`` as from ``gather_turns``; one without turns ends at the root.
     The first table has one row per node: depth, node (a key), parent (null for the root), conv_id (the smallest
     that begins so), parent_conv_id, n_convs, n_children, n_leaves and saved_bytes. The latter two cover the whole
     subtree; saved_bytes is the text that needn't be processed again if every node is processed once. The second
-    table has conv_id and node. Without conversations both are empty.
+    table has conv_id and node. Without conversations both are empty. Subtrees of more than ``group_turns`` turns are
+    peeled by shuffles, smaller ones inside tasks; the result is the same. Other columns are ignored.
     """
     spark = conversations.sparkSession
     folder = run_dir(spark, "conversation-prefixes")
@@ -142,8 +143,8 @@ def prefix_tree(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     same = write_table(same.drop("node"), f"{folder}/distinct")
 
-    top, turns_below = _large_levels(same)
-    group = F.pmod(F.xxhash64(F.element_at("keys", top + 1)), F.lit(-(-turns_below // GROUP_TURNS) or 1))
+    top, turns_below = _large_levels(same, group_turns)
+    group = F.pmod(F.xxhash64(F.element_at("keys", top + 1)), F.lit(-(-turns_below // group_turns) or 1))
     deep = same.where(F.size("keys") > top).groupBy(group.alias("group"))
     levels = [write_table(deep.applyInPandas(_peel_below(top), f"{_NODE}, keys array<binary>, sizes array<int>"), f"{folder}/below")]
     for depth in range(top, -1, -1):

@@ -98,11 +98,15 @@ def top_scores(vectors: DataFrame, is_query: Column, count: int = 5) -> DataFram
     )
 
 
+def whole_components(vector: Column, steps: int = 256) -> Column:
+    """The components in steps of 1/``steps``, rounded down; null if any component is null or not finite."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * steps)))
+
+
 def whole_vectors(embeddings: DataFrame, steps: int = 256) -> DataFrame:
-    """vec_id and ``whole``, each component in steps of 1/256, rounded down; null if any component is null or not finite."""
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * steps))
-    return embeddings.select("vec_id", F.when(finite, whole).alias("whole"))
+    """vec_id and ``whole``, as from ``whole_components``."""
+    return embeddings.select("vec_id", whole_components(F.col("embedding"), steps).alias("whole"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
