@@ -2,7 +2,8 @@
 
 Items are cut into windows of consecutive words. A window can only occur where all of its shingles do, so its rarest
 one is enough to find every candidate place. The window must fit between the ends of the text there, and is then
-compared word by word.
+compared word by word. The texts are read once: each place with a shingle of any window is stored with the words
+around it.
 """
 
 from __future__ import annotations
@@ -17,20 +18,19 @@ from promiselens.session import run_dir
 from promiselens.sources.sinks import write_table
 
 WINDOW = 10  # words
-SHINGLE = 3  # words
+SHINGLE = 5  # words
 WINDOWS_AT_ONCE = 200_000  # sent to all executors: about 50 MB
-# Letters and digits of ASCII, and everything beyond it.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # ASCII other than digits and small letters
 
 
 def words_of(text: Column) -> Column:
     """The words of a text with A-Z in lower case; none for null."""
-    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.coalesce(F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
+    return F.array_remove(F.split(lowered, BETWEEN_WORDS), "")
 
 
 def _shingle(words: Column, at: Column, size: int) -> Column:
-    return F.xxhash64(*(F.get(words, at + i) for i in range(size)))
+    return F.xxhash64(F.lit(size), *(F.get(words, at + i) for i in range(size)))
 
 
 def item_windows(benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
@@ -42,48 +42,51 @@ def item_windows(benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
     )
 
 
-def _positions(documents: DataFrame, size: int) -> DataFrame:
-    """Every place in every text with the shingle that begins there."""
-    placed = documents.select("doc_id", "text_key", "words", F.posexplode("words").alias("at", "word"))
-    return placed.select("doc_id", "text_key", "words", "at", _shingle(F.col("words"), F.col("at"), size).alias("shingle"))
-
+def _shingles(windows: DataFrame, sizes: list[int]) -> DataFrame:
+    """window, offset and shingle: all shingles of each window, of SHINGLE words or of the whole if it is shorter."""
+    found = F.lit(None).cast("long")
+    for size in sizes:
+        found = F.when(F.least(F.size("window"), F.lit(SHINGLE)) == size, _shingle(F.col("window"), F.col("offset"), size)).otherwise(found)
+    offsets = F.sequence(F.lit(0), F.greatest(F.size("window") - SHINGLE, F.lit(0)))
+    return windows.select("window", F.explode(offsets).alias("offset")).select("window", "offset", found.alias("shingle"))
 
-def _rarest(windows: DataFrame, documents: DataFrame, size: int) -> DataFrame:
-    """Each window with its shingle that is rarest in the documents, and the place of that shingle in the window.
 
-    Windows with a shingle that no document holds are left out.
-    """
-    places = F.sequence(F.lit(0), F.size("window") - size)
-    shingles = windows.select("window", F.explode(places).alias("offset")).select(
-        "window", "offset", _shingle(F.col("window"), F.col("offset"), size).alias("shingle")
+def _places(documents: DataFrame, shingles: DataFrame, sizes: list[int], reach: int) -> DataFrame:
+    """Every place in a text with a wanted shingle, and up to ``reach`` words before and after the shingle's start."""
+    placed = documents.select("doc_id", "text_key", "words", F.posexplode("words").alias("at", "word"))
+    found = [_shingle(F.col("words"), F.col("at"), size) for size in sizes]
+    placed = placed.select("doc_id", "text_key", "words", "at", (F.explode(F.array(*found)) if len(sizes) > 1 else found[0]).alias("shingle"))
+    before = F.least("at", F.lit(reach))
+    around = F.slice("words", F.col("at") - before + 1, before + reach)
+    return placed.join(F.broadcast(shingles), "shingle", "left_semi").select(
+        "doc_id", "text_key", "at", "shingle", before.alias("before"), around.alias("around")
     )
-    wanted = F.broadcast(shingles.select("shingle").distinct())
-    counts = _positions(documents, size).join(wanted, "shingle", "left_semi").groupBy("shingle").agg(F.count("*").alias("n"))
-    found = shingles.join(counts, "shingle", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    best = found.groupBy("window").agg(F.min(F.struct("n", "offset", "shingle")).alias("best"))
-    return best.where("best.n > 0").select("window", "best.offset", "best.shingle")
 
 
 def find_windows(documents: DataFrame, windows: DataFrame, at_once: int = WINDOWS_AT_ONCE) -> DataFrame:
     """doc_id, text_key, start (in words, from 0) and ``window`` for every place where one of ``windows`` occurs.
 
-    ``documents`` has doc_id, text_key and ``words``. Windows go to all executors, ``at_once`` at a time, so
-    the documents are never shuffled; more windows take more passes.
+    ``documents`` has doc_id, text_key and ``words``. Windows go to all executors, ``at_once`` at a time, so the
+    documents are never shuffled; more windows take more passes.
     """
     folder = run_dir(documents.sparkSession, "benchmark-windows")
-    windows = write_table(windows.select("window", F.least(F.size("window"), F.lit(SHINGLE)).alias("shingled")).distinct(), folder)
-    found = [documents.select("doc_id", "text_key", F.lit(0).alias("start"), F.col("words").alias("window")).limit(0)]
-    for size, count in sorted(map(tuple, windows.groupBy("shingled").count().collect())):
-        passes = -(-count // at_once)
-        for i in range(passes):
-            own = windows.where((F.col("shingled") == size) & (F.pmod(F.xxhash64("window"), F.lit(passes)) == i))
-            prefixes = write_table(_rarest(own, documents, size), f"{folder}-{size}-{i}")
-            start = (F.col("at") - F.col("offset")).alias("start")
-            met = _positions(documents, size).join(F.broadcast(prefixes), "shingle")
-            fits = (F.col("at") >= F.col("offset")) & (F.col("at") - F.col("offset") + F.size("window") <= F.size("words"))
-            same = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window")
-            found.append(met.where(fits & same).select("doc_id", "text_key", start, "window"))
-    return reduce(DataFrame.union, found)
+    windows = write_table(windows.select("window").distinct(), f"{folder}/all")
+    lengths = dict(map(tuple, windows.groupBy(F.size("window")).count().collect()))  # one row for each length in words
+    passes, found = -(-sum(lengths.values()) // at_once), []
+    sizes = sorted({min(length, SHINGLE) for length in lengths})
+    for i in range(passes):
+        own = windows.where(F.pmod(F.xxhash64("window"), F.lit(passes)) == i)
+        shingles = write_table(_shingles(own, sizes), f"{folder}/shingles-{i}")
+        places = write_table(_places(documents, shingles.select("shingle").distinct(), sizes, max(lengths)), f"{folder}/places-{i}")
+        counts = shingles.join(places.groupBy("shingle").count(), "shingle", "left")
+        rarest = counts.groupBy("window").agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "offset", "shingle")).alias("best"))
+        rarest = rarest.where("best.n > 0").select("window", "best.offset", "best.shingle")
+        skipped = F.col("before") - F.col("offset")
+        same = F.slice("around", F.greatest(skipped, F.lit(0)) + 1, F.size("window")) == F.col("window")
+        met = places.join(F.broadcast(rarest), "shingle").where((skipped >= 0) & same)
+        found.append(met.select("doc_id", "text_key", (F.col("at") - F.col("offset")).alias("start"), "window"))
+    nothing = documents.select("doc_id", "text_key", F.lit(0).alias("start"), F.col("words").alias("window")).limit(0)
+    return reduce(DataFrame.union, found, nothing)
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, length: int = WINDOW, at_once: int = WINDOWS_AT_ONCE) -> DataFrame:
@@ -103,7 +106,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, length: int = WIND
     hits = met.groupBy(*key).agg(F.sort_array(F.array_distinct(inside)).alias("hit_words"))
     listed = met.select(*key, "window").distinct().join(shared.where("item_id IS NOT NULL").distinct(), "window")
     items = listed.groupBy(*key).agg(F.collect_set("item_id").alias("item_ids"))
-    out = keyed.select(*key, F.coalesce(F.size(words_of(F.col("text"))), F.lit(0)).alias("n_words"))
+    out = keyed.select(*key, F.size(words_of(F.col("text"))).alias("n_words"))
     for part in (hits, items):
         part = part.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
         out = out.join(part, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left").drop("_id", "_key")
