@@ -13,28 +13,30 @@ from promiselens.settings import DEFAULT, NOT_APPLICABLE, OPEN_STATUSES, Setting
 
 PRIORITIES = ("P1 - Urgent", "P2 - High", "P3 - Standard")
 MANUAL_CALL, EMAIL, IVR = "Manual Agent Call", "Email", "IVR"
+CALL_CHANNELS = (IVR, MANUAL_CALL)
 WHATSAPP_PARALLEL = "WhatsApp (Parallel)"
 
-# What the agent or message asks the customer for, by NDR category.
-INFO_NEEDED = {
-    "Address Issue": "Please confirm the full address and a nearby landmark",
-    "Contact Issue": "Please share a phone number where we can reach you",
-    "Customer Availability": "Please pick a delivery date and time slot that suits you",
-    "Customer Rejection": "Please tell us whether you still want this order",
-    "Payment Issue": "You can pay online by UPI or card instead of cash",
+# What must be known before another attempt, by NDR category.
+FIELDS_NEEDED = {
+    "Address Issue": "landmark, pincode",
+    "Contact Issue": "second phone number",
+    "Customer Availability": "delivery slot",
+    "Customer Rejection": "keep or return",
+    "Payment Issue": "payment method",
 }
-DEFAULT_INFO_NEEDED = "Please confirm when we should try again"
 
 
 def _snapshot_ts(settings: Settings) -> Column:
     return F.to_timestamp(F.lit(settings.snapshot.isoformat() + " 00:00:00"))
 
 
-def _info_needed() -> Column:
-    expr = None
-    for category, text in INFO_NEEDED.items():
-        expr = (F if expr is None else expr).when(F.col("ndr_category") == category, F.lit(text))
-    return expr.otherwise(F.lit(DEFAULT_INFO_NEEDED))
+def _fields_needed() -> Column:
+    known = F.create_map(*(F.lit(x) for pair in FIELDS_NEEDED.items() for x in pair))
+    return F.coalesce(F.try_element_at(known, F.col("ndr_category")), F.lit(FIELDS_NEEDED["Customer Availability"]))
+
+
+def _until() -> Column:
+    return F.date_format("deadline", "d MMM HH:mm")
 
 
 def reattempt_rates(features: DataFrame) -> DataFrame:
@@ -95,11 +97,8 @@ def ndr_recovery_queue(features: DataFrame, rates: DataFrame, settings: Settings
     )
     h1, h2, h3 = settings.deadline_hours
     hours = F.when(f("priority") == PRIORITIES[0], h1).when(f("priority") == PRIORITIES[1], h2).otherwise(h3)
-    action = (
-        F.when(f("ndr_reason") == "Customer cancelled order", F.lit("Confirm the cancellation; return to origin if confirmed"))
-        .when(f("attempt_number") >= settings.max_attempts, F.lit("Final re-attempt after customer confirmation, else return to origin"))
-        .otherwise(F.concat(_info_needed(), F.lit(", then schedule a re-attempt")))
-    )
+    chance = F.format_string("%.0f%% of such attempts succeed", 100 * F.col("p_success"))
+    action = F.concat_ws("; ", F.concat(F.lit("ask for "), _fields_needed(), F.lit(" until "), _until()), F.when(f("p_success").isNotNull(), chance))
     return (
         queue.withColumn("priority", priority)
         .withColumn("customer_action_required", f("priority") != PRIORITIES[2])
@@ -191,17 +190,17 @@ def ndr_consolidated_report(routed: DataFrame) -> DataFrame:
 def ivr_call_sheet(routed: DataFrame) -> DataFrame:
     """Call sheet for IVR and manual calls, without personal data, numbered for agents."""
     f = F.col
-    sheet = routed.where(f("channel").isin(IVR, MANUAL_CALL))
+    sheet = routed.where(f("channel").isin(*CALL_CHANNELS))
     rank = F.when(f("priority") == PRIORITIES[0], 0).when(f("priority") == PRIORITIES[1], 1).otherwise(2)
     sheet = sheet.withColumn("_rank", rank)
     sheet = number_rows(sheet, [f("_rank").asc(), f("attempt_number").desc(), f("order_id").asc()], "call_order")
-    script = F.concat(
-        F.lit("Hello, this is the delivery team calling about order "), f("order_id").cast("string"),
-        F.lit(". We could not complete the delivery ("), F.lower(f("ndr_reason")), F.lit("). "), _info_needed(), F.lit("."),
+    script = F.concat_ws(
+        " | ", F.concat(F.lit("order "), f("order_id").cast("string")), "ndr_reason", F.concat(F.lit("attempts: "), f("attempt_number").cast("string")),
+        F.concat(F.lit("ask for: "), _fields_needed()), F.concat(F.lit("until: "), _until()),
     )
     return sheet.select(
         "call_order", "order_id", f("shipment_id").alias("lookup_key"), "awb", "channel", "priority", "ndr_reason",
-        "attempt_number", _info_needed().alias("info_needed"), script.alias("call_script"),
+        "attempt_number", _fields_needed().alias("info_needed"), script.alias("call_script"),
     )
 
 
@@ -215,34 +214,25 @@ def pending_by_channel(routed: DataFrame) -> DataFrame:
 
 
 def customer_outreach(routed: DataFrame) -> DataFrame:
-    """Push, e-mail and WhatsApp message content for every queued NDR shipment.
+    """Push, e-mail and WhatsApp message content for every queued NDR shipment: its facts, and what is needed until when.
 
     The WhatsApp text is empty unless the reason needs the customer to act.
     No message carries a name, phone or address.
     """
     f = F.col
-    order = f("order_id").cast("string")
-    reason = F.lower(f("ndr_reason"))
-    info = _info_needed()
+    order = F.concat(F.lit("Order "), f("order_id").cast("string"))
+    needed = F.concat(F.lit("Needed until "), _until(), F.lit(": "), _fields_needed())
+    facts = {"Airway bill": f("awb"), "Reason": f("ndr_reason"), "Attempts": f("attempt_number").cast("string")}
     return routed.select(
         "order_id",
         "awb",
         "channel",
         "also_whatsapp",
-        F.concat(F.lit("Delivery update for order #"), order).alias("push_title"),
-        F.concat(F.lit("We could not deliver order #"), order, F.lit(" ("), reason, F.lit("). "), info, F.lit(".")).alias("push_body"),
-        F.concat(F.lit("Help us deliver order #"), order).alias("email_subject"),
-        F.concat(
-            F.lit("Hello, our delivery partner tried to deliver your order #"), order, F.lit(" (airway bill "), f("awb"),
-            F.lit(") but could not complete it: "), reason, F.lit(". "), info,
-            F.lit(" by replying to this e-mail, and we will schedule the next attempt."),
-        ).alias("email_body"),
-        F.when(
-            f("also_whatsapp"),
-            F.concat(F.lit("Order #"), order, F.lit(": delivery pending ("), reason, F.lit("). "), info, F.lit(" - reply here.")),
-        )
-        .otherwise(F.lit(""))
-        .alias("whatsapp_text"),
+        F.concat_ws(": ", order, "ndr_reason").alias("push_title"),
+        needed.alias("push_body"),
+        F.concat_ws(": ", order, _fields_needed()).alias("email_subject"),
+        F.concat_ws("\n", order, *(F.concat(F.lit(f"{name}: "), fact) for name, fact in facts.items()), needed).alias("email_body"),
+        F.when(f("also_whatsapp"), F.concat_ws("\n", order, needed)).otherwise(F.lit("")).alias("whatsapp_text"),
     )
 
 

@@ -13,6 +13,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -46,6 +49,7 @@ TRAINING_COLUMNS = tuple(dict.fromkeys((
     "order_id", "outcome_label", "edd_met", "has_ndr", *TRAITS, *CATEGORICAL,
     *(c for c in OUTCOME_NUMERIC + NDR_NUMERIC if "_hist_" not in c),
 )))
+PARTITION_ROWS = 1_000_000  # training rows in a partition at most
 _BUCKET_DIVISOR = 2 ** 32  # 48-bit hash -> 65,536 buckets
 
 
@@ -71,12 +75,12 @@ def stratified_split(rows: DataFrame, settings: Settings = DEFAULT, label: str =
         .withColumn("_target", F.floor(f("_m") * settings.test_fraction + 0.5))
         .select(label, "_bucket", "_rows", (f("_target") - f("_before")).alias("_take"))
     )
-    joined = df.join(counts, [label, "_bucket"], "inner")
+    joined = df.join(F.broadcast(counts), [label, "_bucket"])  # at most 65,536 buckets of each label
+    boundary = (f("_take") > 0) & (f("_take") < f("_rows"))
     rank = F.row_number().over(Window.partitionBy(label, "_bucket").orderBy("_u", "order_id"))
-    is_test = F.when(f("_take") >= f("_rows"), F.lit(True)).when(f("_take") <= 0, F.lit(False)).otherwise(rank <= f("_take"))
-    return joined.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train"))).drop(
-        "_u", "_bucket", "_rows", "_take"
-    )
+    parts = joined.where(~boundary).withColumn("_rank", F.lit(1)).unionByName(joined.where(boundary).withColumn("_rank", rank))
+    split = F.when(f("_rank") <= f("_take"), F.lit("test")).otherwise(F.lit("train"))
+    return parts.withColumn("split", split).drop("_u", "_bucket", "_rows", "_take", "_rank")
 
 
 # ---------------------------------------------------------------- target encoding
@@ -170,11 +174,23 @@ def _indexer(suffix: str) -> StringIndexer:
     )
 
 
-def fit_outcome_model(train: DataFrame, settings: Settings = DEFAULT, max_depth: int = 9) -> PipelineModel:
-    """Random forest over indexed categoricals and numerics, class-balanced."""
+def spread(train: DataFrame) -> DataFrame:
+    """The training rows over all cores, kept for the passes of a fit.
+
+    Rows are placed by order_id, so that the same rows always train the same trees.
+    """
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, -(-train.count() // PARTITION_ROWS))
+    return train.repartition(partitions, "order_id").sortWithinPartitions("order_id").persist()
+
+
+def fit_outcome_model(
+    train: DataFrame, settings: Settings = DEFAULT, max_depth: int = 9, numeric: Sequence[str] = OUTCOME_NUMERIC
+) -> PipelineModel:
+    """Random forest over indexed categoricals and ``numeric`` columns, class-balanced."""
     data = train.withColumn("_w", _balanced_weight(train, "outcome_index", len(OUTCOME_CLASSES)))
     assembler = VectorAssembler(
-        inputCols=[f"{c}_idx" for c in CATEGORICAL] + [f"{c}_num" for c in OUTCOME_NUMERIC], outputCol="outcome_features"
+        inputCols=[f"{c}_idx" for c in CATEGORICAL] + [f"{c}_num" for c in numeric], outputCol="outcome_features"
     )
     # every category needs a bin of its own, and unseen ones share another
     distinct = data.agg(*(F.count_distinct(f"{c}_cat") for c in CATEGORICAL)).first()
@@ -213,7 +229,7 @@ class RiskModels:
     outcome: PipelineModel | None
     ndr: PipelineModel | None
     rates: DataFrame
-    traits: DataFrame
+    traits: DataFrame | None
 
     def save(self, path: str) -> None:
         if self.outcome is not None:
@@ -263,7 +279,7 @@ def prepare_training(features: DataFrame, settings: Settings = DEFAULT) -> tuple
 def train_models(features: DataFrame, settings: Settings = DEFAULT, outcome: bool = True, ndr: bool = True) -> tuple[RiskModels, DataFrame]:
     """Split, encode and fit the requested models; returns them with the split rows."""
     rows, rates, traits = prepare_training(features, settings)
-    train = rows.where(F.col("split") == "train").persist()
+    train = spread(rows.where(F.col("split") == "train"))
     models = RiskModels(
         fit_outcome_model(train, settings) if outcome else None, fit_ndr_model(train, settings) if ndr else None, rates, traits
     )
@@ -318,6 +334,50 @@ def _metric_rows(wide: DataFrame, names: list[str]) -> DataFrame:
     ).select("m.metric", "m.value")
 
 
+WEEKS_AT_ONCE = 4
+BACKTEST_SCHEMA = "week_start date, train_rows long, test_rows long, missed long, mean_risk_pct double, auc_not_on_time double"
+KNOWN_AT_DISPATCH = tuple(c for c in OUTCOME_NUMERIC if c != "attempt_number")
+
+
+def backtest_outcome_model(features: DataFrame, first: dt.date, last: dt.date, settings: Settings = DEFAULT) -> DataFrame:
+    """How well the outcome model foresees the orders of each week, trained on all earlier weeks only.
+
+    One row per week (a Monday) from ``first`` to ``last`` that has closed orders. The number of delivery attempts isn't
+    used, as it is unknown when a shipment leaves. Rates, categories and weights come from the earlier weeks too. The
+    mean risk is null if these have fewer than two outcomes, the AUC also if all or none of the week's orders missed.
+    """
+    spark = features.sparkSession
+    week = F.date_trunc("week", "order_date").cast("date").alias("week_start")
+    rows = training_rows(features).where(F.col("order_date").isNotNull() & (week <= F.lit(last))).select(*TRAINING_COLUMNS, week)
+    rows = write_table(rows, run_dir(spark, "backtest"), ["week_start"])  # a week's rows are read without the later ones
+    weeks = rows.where(F.col("week_start") >= F.lit(first)).select("week_start").distinct().orderBy("week_start").collect()
+    with ThreadPoolExecutor(WEEKS_AT_ONCE) as pool:  # the driver only waits for Spark jobs
+        measured = list(pool.map(lambda r: _backtest_week(rows, r["week_start"], settings), weeks))
+    return spark.createDataFrame(measured, BACKTEST_SCHEMA)
+
+
+def _backtest_week(rows: DataFrame, week: dt.date, settings: Settings) -> tuple:
+    test = rows.where(F.col("week_start") == F.lit(week))
+    earlier = spread(rows.where(F.col("week_start") < F.lit(week)))
+    on_time = F.col("outcome_label") == OUTCOME_CLASSES[0]
+    known = earlier.agg(F.count("*").alias("rows"), F.count_distinct("outcome_label").alias("outcomes")).first()
+    sizes = test.agg(F.count("*").alias("rows"), F.count_if(~on_time).alias("missed")).first()
+    mean_risk = auc = None
+    if known["outcomes"] > 1:
+        rates = write_table(target_encoding(earlier), run_dir(rows.sparkSession, "backtest-rates"))
+        train = spread(model_inputs(attach_rates(earlier, rates)))
+        models = RiskModels(fit_outcome_model(train, settings, numeric=KNOWN_AT_DISPATCH), None, rates, None)
+        risk = (F.lit(100.0) * (1 - F.col("p_on_time"))).alias("risk")
+        scored = _apply(models, attach_rates(test, rates)).select(risk, (~on_time).cast("double").alias("missed")).persist()
+        mean_risk = scored.agg(F.avg("risk")).first()[0]
+        if 0 < sizes["missed"] < sizes["rows"]:
+            auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="missed", numBins=0).evaluate(scored)
+        scored.unpersist()
+        train.unpersist()
+    earlier.unpersist()
+    return week, known["rows"], sizes["rows"], sizes["missed"], mean_risk, auc
+
+
 def outcome_confusion(models: RiskModels, rows: DataFrame) -> DataFrame:
     """Confusion counts on the test split with per-actual-label precision, recall and F1."""
     f = F.col
@@ -388,14 +448,11 @@ def score_shipments(features: DataFrame, models: RiskModels, settings: Settings
         .when(f("edd_risk_score") >= settings.medium_risk_score, F.lit("Medium"))
         .otherwise(F.lit("Low"))
     )
-    action = (
-        F.when(~f("is_open"), F.lit("No action - shipment closed"))
-        .when(f("has_ndr") & f("ndr_low_recovery_reason"), F.lit("Route to NDR recovery - low re-attempt success, prevent return to origin"))
-        .when(f("has_ndr"), F.lit("Route to NDR recovery - contact customer for re-attempt"))
-        .when(f("risk_tier") == "High", F.lit("Proactive customer outreach and priority re-attempt slot within 24h; alert carrier ops"))
-        .when(f("risk_tier") == "Medium", F.lit("Send a delivery reminder and watch the next scan"))
-        .otherwise(F.lit("Standard tracking"))
+    step = F.when(f("has_ndr"), F.concat(F.lit("Resolve: "), f("ndr_reason"))).otherwise(
+        F.element_at(F.create_map(*map(F.lit, ("High", "Call the carrier", "Medium", "Check the next scan", "Low", "Wait"))), f("risk_tier"))
     )
+    promised = F.concat(F.lit("promised for "), F.date_format("edd", "yyyy-MM-dd"))
+    action = F.when(~f("is_open"), F.lit("No action - shipment closed")).otherwise(F.concat_ws(", ", step, promised))
     out = (
         scored.withColumn("edd_risk_score", edd_score)
         .withColumn("ndr_risk_score", ndr_score)

@@ -104,7 +104,8 @@ class DailyRun:
 
     @cached_property
     def ndr_queue(self) -> DataFrame:
-        queue = ndr.ndr_recovery_queue(self.features, ndr.reattempt_rates(self.features), self.settings)
+        rates = self._stage("reattempt_rates", ndr.reattempt_rates(self.features))
+        queue = ndr.ndr_recovery_queue(self.features, rates, self.settings)
         return self._stage("ndr_queue", ndr.route_channels(queue, self.settings))
 
     @cached_property
@@ -137,7 +138,7 @@ class DailyRun:
     @cached_property
     def kpis(self) -> DataFrame:
         return headline.kpi_summary(
-            self.features, self.scored, self.lanes, self.carriers, self.ndr_queue, self.call_sheet, self.cod_queue,
+            self.features, self.scored, self.lanes, self.carriers, self.ndr_queue, self.cod_queue,
             self.alerts, self.lane_risk, self.padding, self.settings,
         )
 

@@ -11,6 +11,15 @@ from promiselens.session import run_dir
 from promiselens.sources.sinks import write_table
 
 
+PADDING = (
+    "customer_city", "lane_class", "delivered", "p90_transit_days", "current_sla_days", "padding_days", "new_sla_days",
+    "manual_review", "watchlist_candidate",
+)
+WATCHLIST = (
+    "customer_city", "lane_class", "reasons", "dominant_carrier", "share_pct", "carrier_adherence_pct", "gap_pp", "improve_by",
+)
+
+
 def _padding(book: ShipmentBook) -> tuple[DataFrame, DataFrame]:
     scorecard = scorecards.lane_scorecard(book.narrow(scorecards.LANE_INPUTS), book.settings)
     histogram = padding.transit_histogram(book.narrow(scorecards.LANE_INPUTS))
@@ -21,10 +30,7 @@ def _padding(book: ShipmentBook) -> tuple[DataFrame, DataFrame]:
 @writes()
 def padding_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     recs, _ = _padding(ShipmentBook(spark, data_dir))
-    return recs.select(
-        "customer_city", "lane_class", "delivered", "p90_transit_days", "current_sla_days", "padding_days",
-        "new_sla_days", "manual_review", "watchlist_candidate",
-    )
+    return recs.select(*PADDING)
 
 
 def padding_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +61,7 @@ def sustained_carrier_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return carrier_mix.sustained_carrier_gaps(book.features, book.settings)
 
 
-@writes(
-    returns=(
-        "customer_city", "lane_class", "reasons", "dominant_carrier", "share_pct", "carrier_adherence_pct", "gap_pp",
-        "improve_by",
-    )
-)
+@writes(returns=WATCHLIST)
 def carrier_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
     scorecard = scorecards.lane_scorecard(book.narrow(scorecards.LANE_INPUTS), book.settings)

@@ -9,13 +9,16 @@ from promiselens.plans.book import ShipmentBook
 from promiselens.plans.outputs import writes
 
 
+LANE_SCORECARD = (
+    "customer_city", "lane_class", "volume", "delivered", "edd_adherence_pct", "avg_transit_days", "p90_transit_days",
+    "ndr_rate_pct", "rto_rate_pct", "lost_rate_pct", "health_score", "lane_status",
+)
+
+
 @writes()
 def lane_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
-    return scorecards.lane_scorecard(book.narrow(scorecards.LANE_INPUTS), book.settings).select(
-        "customer_city", "lane_class", "volume", "delivered", "edd_adherence_pct", "avg_transit_days",
-        "p90_transit_days", "ndr_rate_pct", "rto_rate_pct", "lost_rate_pct", "health_score", "lane_status",
-    )
+    return scorecards.lane_scorecard(book.narrow(scorecards.LANE_INPUTS), book.settings).select(*LANE_SCORECARD)
 
 
 def lane_trend(spark: SparkSession, data_dir: str) -> DataFrame:

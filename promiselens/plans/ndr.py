@@ -9,13 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from promiselens.operators import ndr
 from promiselens.plans.book import ShipmentBook
 from promiselens.plans.outputs import writes
+from promiselens.session import run_dir
+from promiselens.sources.sinks import write_table
+
+
+CALL_SHEET = ("call_order", "order_id", "lookup_key", "awb", "channel", "priority", "ndr_reason", "attempt_number")
+
+
+def recovery_queue(book: ShipmentBook) -> DataFrame:
+    """The NDR recovery queue; the rates that it looks up at several levels are stored first."""
+    rates = write_table(ndr.reattempt_rates(book.features), run_dir(book.spark, "reattempt_rates"))
+    return ndr.ndr_recovery_queue(book.features, rates, book.settings)
 
 
 def routed_queue(book: ShipmentBook) -> DataFrame:
     """The NDR recovery queue with its channel routing."""
-    rates = ndr.reattempt_rates(book.features)
-    queue = ndr.ndr_recovery_queue(book.features, rates, book.settings)
-    return ndr.route_channels(queue, book.settings)
+    return ndr.route_channels(recovery_queue(book), book.settings)
 
 
 def reattempt_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +34,7 @@ def reattempt_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 @writes()
 def ndr_recovery_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
-    queue = ndr.ndr_recovery_queue(book.features, ndr.reattempt_rates(book.features), book.settings)
-    return queue.select(
+    return recovery_queue(book).select(
         "order_id", "shipment_id", "awb", "carrier", "lane_class", "ndr_reason", "attempt_number", "p_success",
         "basis", "priority", "customer_action_required", "deadline",
     )
@@ -46,11 +54,7 @@ def ndr_consolidated_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ndr.ndr_consolidated_report(routed_queue(ShipmentBook(spark, data_dir)))
 
 
-@writes(
-    returns=(
-        "call_order", "order_id", "lookup_key", "awb", "channel", "priority", "ndr_reason", "attempt_number",
-    )
-)
+@writes(returns=CALL_SHEET)
 def ivr_call_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return ndr.ivr_call_sheet(routed_queue(ShipmentBook(spark, data_dir)))
 

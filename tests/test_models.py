@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,3 +70,47 @@ def test_scores_tiers_and_actions(trained, book):
     closed = ~scored["is_open"]
     assert (scored.loc[closed, "recommended_action"] == "No action - shipment closed").all()
     assert scored["risk_reason"].notna().all()
+
+
+def test_confusion_counts_match_the_predictions(trained):
+    models, rows = trained
+    test = risk._apply(models, rows.where("split = 'test'")).select("outcome_index", "outcome_prediction").toPandas().astype(int)
+    found = risk.outcome_confusion(models, rows).toPandas()
+    assert found["count"].sum() == len(test)
+    for _, cell in found.iterrows():
+        actual, predicted = (risk.OUTCOME_CLASSES.index(cell[c]) for c in ("actual", "predicted"))
+        is_actual, as_actual = test["outcome_index"] == actual, test["outcome_prediction"] == actual
+        assert cell["count"] == (is_actual & (test["outcome_prediction"] == predicted)).sum()
+        right = (is_actual & as_actual).sum()
+        precision, recall = right / max(as_actual.sum(), 1), right / is_actual.sum()
+        assert cell["precision"] == pytest.approx(precision) and cell["recall"] == pytest.approx(recall)
+        assert cell["f1"] == pytest.approx(2 * precision * recall / (precision + recall) if right else 0)
+
+
+def test_training_rows_lie_on_all_cores(spark, book):
+    spread = risk.spread(risk.training_rows(book.features).coalesce(1))
+    sizes = spread.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    spread.unpersist()
+    assert len(sizes) == spark.sparkContext.defaultParallelism and sizes.max() < 2 * sizes.mean()
+
+
+def test_backtest_ignores_later_weeks(spark, data_root):
+    book = ShipmentBook(spark, str(data_root / "sf0.001"))
+    settings, (first, last) = replace(book.settings, forest_trees=3), (dt.date(2026, 2, 2), dt.date(2026, 2, 9))
+    later = F.col("order_date") >= F.lit(last)
+    changed = book.features.withColumn("outcome_label", F.when(later, F.lit("RTO")).otherwise(F.col("outcome_label")))
+    changed = changed.withColumn("carrier", F.when(later, F.lit("New")).otherwise(F.col("carrier")))
+    before, after = (
+        {r.week_start: r for r in risk.backtest_outcome_model(x, first, last, settings).collect()} for x in (book.features, changed)
+    )
+    assert set(before) == {first, last} and before[first] == after[first]
+    assert 0 <= before[first].auc_not_on_time <= 1 and 0 <= before[first].mean_risk_pct <= 100
+    assert after[last].missed == after[last].test_rows and after[last].auc_not_on_time is None
+    assert before[last].train_rows == before[first].train_rows + before[first].test_rows
+
+
+def test_backtest_without_outcomes_to_learn_from(spark, data_root):
+    book = ShipmentBook(spark, str(data_root / "sf0.001"))
+    first = book.features.agg(F.min(F.date_trunc("week", "order_date").cast("date"))).first()[0]
+    [row] = risk.backtest_outcome_model(book.features, first, first, book.settings).collect()
+    assert row.train_rows == 0 and row.test_rows > 0 and row.mean_risk_pct is None and row.auc_not_on_time is None
