@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -177,18 +178,22 @@ def _compare_nodes(least: int):
             new = (batch.column("doc_id").to_numpy(), batch.column("node").to_numpy(), tokens)
             ids, nodes, tokens = (np.concatenate(x) for x in zip(kept, new))
             last = int(np.searchsorted(nodes, nodes[-1])) if nodes.size else 0
-            if nodes.size - last > NODE_LIMIT:
-                # Paths this long are only shared by close copies: go on from a few of them.
-                yield links(ids, nodes, tokens)
-                kept = (ids[last : last + 64], nodes[last : last + 64], tokens[last : last + 64])
-            else:
-                yield links(ids[:last], nodes[:last], tokens[:last])
-                kept = (ids[last:], nodes[last:], tokens[last:])
+            yield links(ids[:last], nodes[:last], tokens[:last])
+            kept = (ids[last:], nodes[last:], tokens[last:])
         yield links(*kept)
 
     return run
 
 
+def _in_blocks(large: DataFrame, node_limit: int) -> DataFrame:
+    """Large nodes as pairs of blocks, which together have about ``node_limit`` documents."""
+    blocks = F.ceil(2 * F.col("size") / node_limit)
+    own = F.pmod(F.xxhash64("doc_id"), blocks)
+    other = F.explode(F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda x: x != F.col("own"))).alias("other")
+    paired = large.select("node", "doc_id", "size", own.alias("own")).select("node", "doc_id", "own", other)
+    return paired.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "doc_id")
+
+
 def loose_links(sets: DataFrame, least: int, node_limit: int = NODE_LIMIT) -> DataFrame:
     """Links between sets that share a node and at least so many tokens."""
     nodes, small, depth = _first_nodes(sets), [], FIRST_DEPTH
@@ -197,14 +202,14 @@ def loose_links(sets: DataFrame, least: int, node_limit: int = NODE_LIMIT) -> Da
         sized = write_table(nodes.join(sizes, "node"), run_dir(sets.sparkSession, "nodes"))
         large = sized.where(F.col("size") > node_limit)
         depth += 1
-        if depth > MAX_DEPTH or large.isEmpty():
-            small.append(sized)
+        small.append(sized.where(F.col("size") <= node_limit).select("node", "doc_id"))
+        if large.isEmpty():
+            break
+        if depth > MAX_DEPTH:  # many documents with a common template: all of them are compared
+            small.append(_in_blocks(large, node_limit))
             break
-        small.append(sized.where(F.col("size") <= node_limit))
         nodes = _branched(large, sets, depth)
-    members = small[0].select("node", "doc_id")
-    for more in small[1:]:
-        members = members.union(more.select("node", "doc_id"))
+    members = reduce(DataFrame.union, small)
     return (
         members.join(sets.select("doc_id", "tokens"), "doc_id")
         .select("node", "doc_id", "tokens")
@@ -277,7 +282,8 @@ def near_duplicates(
     Documents are linked if their sets of ``shingle_words``-word shingles (A-Z in lower case) have a Jaccard
     similarity of ``percent`` % or more; a component is what links join, named by its smallest doc_id, and only
     that document is kept. ``recall`` is the least probability that two documents right at the threshold are compared
-    in full, as long as no node of the first level has more than ``node_limit`` documents.
+    in full. Where more than ``node_limit`` documents begin alike, they are branched further, and 0.99998 of such pairs
+    are (a pair of 80 % stays together in 94 % of all branched nodes, and one of 18 trees is enough).
     Texts that are null or have no words are linked with nothing. Rows without a doc_id are returned unlinked and
     kept. Rows that repeat a doc_id count as one document.
     """

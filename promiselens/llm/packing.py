@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promiselens.llm.vocabularies import END_OF_TEXT, byte_encoding, tokenizer_file
+from promiselens.llm.vocabularies import byte_encoding, token_ids, tokenizer_file
 
 WINDOW = 2048
 PER_SEQUENCE = 8  # costs in tokens of padding: a further sequence,
@@ -97,7 +97,8 @@ def pack(docs: DataFrame, ranks: str, end_id: int, block_tokens: int = BLOCK_TOK
 
     A document is its text's tokens and ``end_id``; a null text has only that. ``ids`` holds little-endian unsigned
     32-bit numbers. Each partition is packed by itself, in its order, so nothing is shuffled; ``sequence_id`` is
-    unique, and the same again if a task is repeated. Repeated rows are packed as often as they occur.
+    unique, and the same again if a task is repeated. Repeated rows are packed as often as they occur. A text of any length
+    is packed whole; other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +109,7 @@ def pack(docs: DataFrame, ranks: str, end_id: int, block_tokens: int = BLOCK_TOK
         doc_ids, tokens, held, sequence = [], [], 0, TaskContext.get().partitionId() << 33
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special={END_OF_TEXT})
+                ids = token_ids(encoding, text.as_py())
                 doc_ids.append(doc_id)
                 tokens.append(np.append(ids, np.uint32(end_id)))
                 held += ids.size + 1

@@ -1,9 +1,9 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-Each rule rejects documents whose level of some fault (symbols, capitals, repeats) reaches a cutoff. A cutoff is
-used only if labelled good documents show, by an exact binomial test, that it rejects at most a stated share of
-the good documents of a stratum. The shares of all rules add up to the stratum's limit, and the error probability
-is divided by the number of tests, so that all limits hold together.
+Each rule measures some fault (symbols, capitals, repeats) against a level that good texts may well reach. The worst of
+them is a document's fault, so that all rules reject together by one cutoff. A cutoff is used only if labelled good
+documents show, by an exact binomial test, that it rejects at most a stated share of the good documents of a stratum.
+The error probability is divided by the number of strata, so that all limits hold together.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,13 +19,14 @@ from pyspark.sql import types as T
 from promiselens.llm.words import IS_SPACE, shingle_hashes, texts, word_hashes
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
-RULES = {  # level of a fault, in thousandths
-    "symbols": ("n_symbols", "n_words"),
-    "capitals": ("n_capitals", "word_chars"),
-    "repeats": ("n_repeat_words", "n_words"),
-    "dup_lines": ("n_dup_lines", "n_words"),
+RULES = {  # a fault as part of a whole, and the part that is bearable
+    "symbols": ("n_symbols", "n_words", 0.1),
+    "capitals": ("n_capitals", "word_chars", 0.3),
+    "repeats": ("n_repeat_words", "n_words", 0.2),
+    "dup_lines": ("n_dup_lines", "n_words", 0.05),
 }
-MAX_LEVEL = 1000
+BEARABLE = 100  # fault of a document that reaches a bearable part
+MAX_FAULT = 1000
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 BROADCAST_STRATA = 10_000
@@ -80,9 +80,10 @@ def _base_failed(n_words, n_repeat_words):
     return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
 
 
-def _level(part: str, whole: str):
-    ratio = F.floor(F.lit(MAX_LEVEL) * F.col(part) / F.greatest(F.col(whole), F.lit(1)))
-    return F.least(ratio, F.lit(MAX_LEVEL)).cast("int")
+def _fault():
+    """The worst of all rules, in hundredths of what is bearable."""
+    levels = (F.floor(F.col(part) * (BEARABLE / most) / F.greatest(F.col(whole), F.lit(1))) for part, whole, most in RULES.values())
+    return F.least(F.greatest(*levels), F.lit(MAX_FAULT)).cast("int")
 
 
 def binomial_cdf(k: int, n: int, p: float) -> float:
@@ -122,64 +123,56 @@ def certified_cutoffs(
     error: float = 0.05,
     false_cost: float = 10.0,
 ) -> DataFrame:
-    """One row per stratum with the cutoff of each rule (null: the rule is not used there).
-
-    ``labels`` has doc_id and quality (1 good, 0 bad; null is ignored; of several labels the lowest counts). In
-    each stratum the cutoffs of a rule are tested from the loosest to stricter ones, stopping at the first that
-    fails, so a rule costs one test. With probability 1 - ``error``, all rules of every stratum together reject at
-    most ``max_false_rejection`` of the good documents that pass the base rule. Among the certified cutoffs, the one
-    with the largest share of bad documents caught, less ``false_cost`` times the share of good ones, is taken;
-    a rule that gains nothing is not used. Strata with too few labels to certify anything reject nothing.
+    """stratum and ``cutoff``, the fault from which on documents are rejected there.
+
+    ``labels`` has doc_id and quality (1 good, 0 bad; null is ignored; of several labels the lowest counts). In each
+    stratum cutoffs are tested from the loosest to stricter ones, stopping at the first that fails, so a stratum costs
+    one test. With probability 1 - ``error``, at most ``max_false_rejection`` of the good documents of every stratum
+    that pass the base rule are rejected. Among the certified cutoffs, the one with the largest share of bad documents
+    caught, less ``false_cost`` times the share of good ones, is taken. Strata without a row reject nothing: no cutoff
+    gains anything, or there are too few labels (with four strata, 217 good documents are enough if none is lost).
     """
     truth = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    levels = F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), _level(*of).alias("level")) for r, of in RULES.items())))
     found = (
         measured.where("NOT base_failed")
         .join(truth, "doc_id")
-        .select("stratum", "quality", levels.alias("at"))
-        .groupBy("stratum", "at.rule", "at.level")
+        .groupBy("stratum", _fault().alias("fault"))
         .agg(F.count_if(F.col("quality") > 0).alias("good"), F.count_if(F.col("quality") <= 0).alias("bad"))
     )
-    rule = Window.partitionBy("stratum", "rule")
-    stricter = rule.orderBy(F.desc("level"))
+    whole = Window.partitionBy("stratum")  # at most MAX_FAULT + 1 rows each
+    stricter = whole.orderBy(F.desc("fault"))
     sums = found.select(
-        "stratum", "rule", "level",
-        F.sum("good").over(stricter).alias("good_lost"), F.sum("good").over(rule).alias("good"),
-        F.sum("bad").over(stricter).alias("bad_caught"), F.sum("bad").over(rule).alias("bad"),
+        "stratum", "fault",
+        F.sum("good").over(stricter).alias("good_lost"), F.sum("good").over(whole).alias("good"),
+        F.sum("bad").over(stricter).alias("bad_caught"), F.sum("bad").over(whole).alias("bad"),
         F.lit(1).alias("one"),
-    ).where("level > 0")
+    ).where("fault > 0")
     strata = found.agg(F.greatest(F.count_distinct("stratum"), F.lit(1)).alias("strata"), F.lit(1).alias("one"))
-    share = max_false_rejection / len(RULES)
 
-    @F.pandas_udf("boolean")
-    def certified(lost: pd.Series, good: pd.Series, strata: pd.Series) -> pd.Series:
-        return pd.Series(
-            [binomial_cdf(int(k), int(n), share) <= error / (len(RULES) * int(s)) for k, n, s in zip(lost, good, strata)],
-            dtype=bool,
-        )
+    @F.arrow_udf("boolean")
+    def certified(lost: pa.Array, good: pa.Array, strata: pa.Array) -> pa.Array:
+        rows = zip(lost.to_pylist(), good.to_pylist(), strata.to_pylist())
+        return pa.array([binomial_cdf(k, n, max_false_rejection) <= error / s for k, n, s in rows], pa.bool_())
 
     gain = F.col("bad_caught") / F.greatest("bad", F.lit(1)) - F.lit(false_cost) * F.col("good_lost") / F.greatest("good", F.lit(1))
-    best = (
+    return (
         sums.join(F.broadcast(strata), "one")  # a single row
         .where(certified("good_lost", "good", "strata"))
         .withColumn("gain", gain)
         .where("gain > 0")
-        .groupBy("stratum", "rule")
-        .agg(F.max_by("level", F.struct("gain", "level")).alias("cutoff"))
+        .groupBy("stratum")
+        .agg(F.max_by("fault", F.struct("gain", "fault")).alias("cutoff"))
     )
-    return best.groupBy("stratum").pivot("rule", list(RULES)).agg(F.first("cutoff"))
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """``measured`` with ``kept``: the base rule passed and every fault below its stratum's cutoff."""
+    """``measured`` with ``kept``: the base rule passed and the fault below the stratum's cutoff."""
     spark = measured.sparkSession
-    rows = cutoffs.limit(BROADCAST_STRATA + 1).collect()  # a few numbers for each stratum
+    rows = cutoffs.limit(BROADCAST_STRATA + 1).collect()  # a number for each stratum
     if len(rows) <= BROADCAST_STRATA:
         cutoffs = F.broadcast(spark.createDataFrame(rows, cutoffs.schema))
-    below = F.lit(True)
-    for rule, of in RULES.items():
-        below &= F.coalesce(_level(*of) < F.col(rule), F.lit(True))
-    return measured.join(cutoffs, "stratum", "left").withColumn("kept", ~F.col("base_failed") & below).drop(*RULES)
+    below = F.coalesce(_fault() < F.col("cutoff"), F.lit(True))
+    return measured.join(cutoffs, "stratum", "left").withColumn("kept", ~F.col("base_failed") & below).drop("cutoff")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 WHITE_SPACE = b"\t\n\v\f\r "
-_SLICE = 1 << 20
+_SLICE = 1 << 17  # bytes hashed at once, to bound what is made from them
 _BASE = 0x9E3779B97F4A7C15  # odd, so that its powers can be inverted modulo 2**64
 
 IS_SPACE = np.zeros(256, bool)
