@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from promiselens.operators import cleaning
 from promiselens.plans.book import ShipmentBook
 from promiselens.plans.outputs import output_dir, writes
+from promiselens.sources import LEDGER_SCHEMA
 from promiselens.sources.sinks import write_table
+from promiselens.sources.text_files import read_text_files
 
 
 def ingest_raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +29,16 @@ def ingest_raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select(*columns).unionByName(rejected.select(*columns))
 
 
+def load_text_exports(spark: SparkSession, csv_path: str, json_path: str, target: str) -> DataFrame:
+    """Load the order system's CSV and JSON Lines exports into the ledger table below ``target``.
+
+    Malformed records are stored beside it with their original text.
+    """
+    loaded = [read_text_files(spark, path, LEDGER_SCHEMA, fmt) for path, fmt in ((csv_path, "csv"), (json_path, "json"))]
+    write_table(loaded[0][1].union(loaded[1][1]), f"{target}/malformed")
+    return write_table(loaded[0][0].union(loaded[1][0]), f"{target}/ledger")
+
+
 @writes(
     returns=(
         "order_id", "current_status", "payment_mode", "ndr_reason", "customer_pincode", "warehouse_pincode",

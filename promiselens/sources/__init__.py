@@ -7,10 +7,10 @@ from promiselens.sources.tables import (
     SCANS_SCHEMA,
     SLA_POLICY_SCHEMA,
     ZONE_DISTANCE_SCHEMA,
-    MissingColumnsError,
     Tables,
     read_table,
 )
+from promiselens.sources.text_files import MissingColumnsError, read_text_files
 
 __all__ = [
     "CONTROL_TOTALS_SCHEMA",
@@ -22,4 +22,5 @@ __all__ = [
     "MissingColumnsError",
     "Tables",
     "read_table",
+    "read_text_files",
 ]

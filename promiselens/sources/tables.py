@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from promiselens.sources.text_files import read_text_files, require_columns
 
 _TYPES = {
     "bigint": T.LongType(),
@@ -64,19 +65,12 @@ CONTROL_TOTALS_SCHEMA = _schema(
 )
 
 
-class MissingColumnsError(ValueError):
-    """Raised when an input lacks columns of its declared schema."""
-
-
 def conform(df: DataFrame, schema: T.StructType, table: str = "input") -> DataFrame:
     """Project ``df`` onto ``schema``: same column order, declared types.
 
     Fails with the names of all missing columns. Extra columns are dropped.
     """
-    present = set(df.columns)
-    missing = [f.name for f in schema.fields if f.name not in present]
-    if missing:
-        raise MissingColumnsError(f"{table} is missing required columns: {', '.join(missing)}")
+    require_columns(set(df.columns), schema, table)
     return df.select(
         *[
             (F.col(f.name) if df.schema[f.name].dataType == f.dataType else F.col(f.name).cast(f.dataType)).alias(
@@ -92,17 +86,12 @@ def read_table(
 ) -> DataFrame:
     """Read one table and conform it to ``schema``.
 
-    Parquet and ORC carry their own types and are conformed by name; CSV and JSON
-    are read with the declared schema directly (no inference, bad values -> null).
+    Parquet and ORC carry their own types and are conformed by name. Of CSV and JSON files, the well-formed records
+    are read with the declared types.
     """
     if fmt in ("csv", "json"):
-        reader = spark.read.schema(schema).option("mode", "PERMISSIVE")
-        if fmt == "csv":
-            reader = reader.option("header", "true")
-        df = reader.format(fmt).load(path)
-    else:
-        df = spark.read.format(fmt).load(path)
-    return conform(df, schema, table)
+        return read_text_files(spark, path, schema, fmt)[0]
+    return conform(spark.read.format(fmt).load(path), schema, table)
 
 
 @dataclass
