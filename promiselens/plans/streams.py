@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promiselens.operators import risk
 from promiselens.plans.book import ShipmentBook
+from promiselens.plans.models import stored_models
 from promiselens.plans.outputs import output_dir
 from promiselens.sources import LEDGER_SCHEMA, SCANS_SCHEMA
 from promiselens.streaming import ledger as ledger_stream
@@ -49,8 +49,9 @@ def latest_status_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_exception_scans_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
     base = output_dir(spark, "exception_scans")
-    scan_stream.start_exception_counts(_scans(book), f"{base}/counts", f"{base}/_checkpoint").awaitTermination()
-    return scan_stream.with_exception_pct(current_state(spark, f"{base}/counts", ["day", "carrier"]))
+    tables = f"{base}/counts", f"{base}/closed_days"
+    scan_stream.start_exception_counts(_scans(book), *tables, f"{base}/_checkpoint").awaitTermination()
+    return scan_stream.exception_counts(spark, *tables)
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +66,9 @@ def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_open_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
-    models, _ = risk.train_models(book.features, book.settings)
+    models = stored_models(book)
     base = output_dir(spark, "open_scoring")
     t = book.tables
     writer = ledger_stream.scoring_writer(models, t.sla_policy, t.zone_distance, t.ndr_codes, f"{base}/alerts", book.settings)
     ledger_stream.start_incremental_scoring(_ledger(book), writer, f"{base}/_checkpoint").awaitTermination()
-    return current_state(spark, f"{base}/alerts", ["order_id"])
+    return ledger_stream.open_alerts(spark, f"{base}/alerts")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from promiselens.operators import cleaning, features, risk
 from promiselens.settings import DEFAULT, Settings
-from promiselens.streaming.feeds import merging_writer, write_version
+from promiselens.streaming.feeds import current_state, merging_writer
+
+ALERT = (
+    "awb", "carrier", "lane_class", "current_status", "edd", "edd_risk_score", "risk_tier", "risk_reason", "recommended_action",
+)
 
 
 def ledger_rows(batch: DataFrame) -> DataFrame:
@@ -46,6 +50,13 @@ def start_ledger_upsert(ledger_feed: DataFrame, target: str, checkpoint: str, av
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
+def newest_rows(rows: DataFrame, previous: DataFrame) -> DataFrame:
+    """Of each order the row of its newest ledger version, whichever batch brought it."""
+    columns = [c for c in rows.columns if c != "order_id"]
+    both = rows.unionByName(previous.select(*rows.columns))
+    return both.groupBy("order_id").agg(F.max_by(F.struct(*columns), "ingest_seq").alias("_v")).select("order_id", "_v.*")
+
+
 def scoring_writer(
     models: risk.RiskModels,
     sla_policy: DataFrame,
@@ -54,24 +65,26 @@ def scoring_writer(
     target: str,
     settings: Settings = DEFAULT,
 ):
-    """foreachBatch function: score the open shipments of a micro-batch and store new alerts.
+    """foreachBatch function: score the newest version of each order in a micro-batch with models trained before.
 
-    The batch's newest version per order is cleaned, featured and scored with
-    already trained models; open High / Medium risk shipments are written as
-    version ``batch_id`` of the alert table.
+    The table at ``target`` says for each order whether it has an alert. An alert ends when a newer version closes
+    the order or drops it to Low risk; an older version that comes late changes nothing.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def scored_rows(batch: DataFrame) -> DataFrame:
         latest = cleaning.latest_versions(batch)
         feats = features.build_features(cleaning.clean_latest(latest, settings), sla_policy, zone_distance, ndr_codes, settings)
-        scored = risk.score_shipments(feats.where(F.col("is_open")), models, settings)
-        alerts = scored.where(F.col("risk_tier").isin("High", "Medium")).select(
-            "order_id", "awb", "carrier", "lane_class", "current_status", "edd", "edd_risk_score", "risk_tier",
-            "risk_reason", "recommended_action",
+        scored = risk.score_shipments(feats, models, settings).join(latest.select("order_id", "ingest_seq"), "order_id")
+        return scored.select(
+            "order_id", "ingest_seq", (F.col("is_open") & F.col("risk_tier").isin("High", "Medium")).alias("active"), *ALERT
         )
-        write_version(alerts, batch_id, target)
 
-    return write
+    return merging_writer(target, ["order_id"], scored_rows, newest_rows)
+
+
+def open_alerts(spark: SparkSession, target: str) -> DataFrame:
+    """The alerts that haven't ended."""
+    return current_state(spark, target, ["order_id"]).where("active").select("order_id", *ALERT)
 
 
 def start_incremental_scoring(ledger_feed: DataFrame, writer_fn, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from promiselens.functions import pct
 from promiselens.operators.scans import LATE_HOURS, is_late
-from promiselens.streaming.feeds import merging_writer, write_unseen
+from promiselens.sources.sinks import path_exists
+from promiselens.streaming.feeds import current_state, merging_writer, write_unseen, write_version
+
+DAY = ["day", "carrier"]
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -131,46 +134,49 @@ def with_exception_pct(counts: DataFrame) -> DataFrame:
     )
 
 
-def exception_windows(scans: DataFrame, watermark: str = f"{LATE_HOURS} hours") -> DataFrame:
-    """Tumbling daily windows of on-time exception scans with an event-time watermark."""
-    status = F.col("status")
-    grouped = (
-        scans.where(~is_late())
-        .withWatermark("scan_ts", watermark)
-        .dropDuplicatesWithinWatermark(["scan_id"])
-        .groupBy(F.window("scan_ts", "1 day"), "carrier")
-        .agg(
-            F.count(F.lit(1)).alias("scans"),
-            F.count(F.when(status == "Undelivered", 1)).alias("undelivered"),
-            F.count(F.when(status == "RTO", 1)).alias("rto"),
-            F.count(F.when(status == "Lost", 1)).alias("lost"),
-        )
-    )
-    return with_exception_pct(grouped.withColumn("day", F.to_date(F.col("window.start"))))
+def _closed(day: Column, clock: Column) -> Column:
+    """Whether all on-time scans of a day have arrived once the feed's ``clock`` has reached this time."""
+    return F.date_add(day, 1).cast("timestamp") + F.make_dt_interval(hours=F.lit(LATE_HOURS)) <= clock
+
+
+def closing_writer(counts: str, closed: str):
+    """foreachBatch function: merge daily counts, and append the days that have closed to the table at ``closed``.
+
+    The watermark is the latest arrival so far, less the 48 hours in which a scan counts as on time. A day is appended
+    once, when the watermark passes its end. If files come out of order and bring on-time scans of a closed day, its
+    new counts are appended too: the row of the highest batch holds, and no scan is lost.
+    """
+    merge = _unique_merging_writer(counts, DAY, _exception_rows, merge_exceptions)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        merge(batch, batch_id)
+        write_version(batch.agg(F.max("received_ts").alias("arrival")), batch_id, f"{counts}_arrivals")
+        arrivals = spark.read.parquet(f"{counts}_arrivals").where(F.col("batch_id") <= batch_id)
+        clock = arrivals.agg(F.max("arrival")).first()[0]  # one row for each batch
+        days = current_state(spark, counts, DAY, before_batch=batch_id + 1).where(_closed(F.col("day"), F.lit(clock)))
+        if path_exists(spark, closed):
+            before = spark.read.parquet(closed).where(F.col("batch_id") < batch_id).select(*days.columns)
+            days = days.exceptAll(before)  # counts only grow, so a row never comes back
+        write_version(days, batch_id, closed)
+
+    return write
 
 
 def start_exception_counts(
-    scans: DataFrame,
-    target: str,
-    checkpoint: str,
-    closed_days_only: bool = False,
-    available_now: bool = True,
-    interval: str = "1 minute",
+    scans: DataFrame, counts: str, closed: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute"
 ) -> StreamingQuery:
     """Daily exception-scan counts per carrier over unique, on-time scans.
 
-    ``closed_days_only``: append mode; a day is written once the watermark
-    (latest scan time minus 48 hours) has passed its end, and scans behind the
-    watermark are dropped. Otherwise every micro-batch adds its counts to a
-    versioned table, which also holds the still-open days.
+    Closed days are appended to ``closed``; ``counts`` also holds the days that are still open.
     """
-    if closed_days_only:
-        writer = exception_windows(scans).writeStream.format("parquet").option("path", target).option(
-            "checkpointLocation", checkpoint
-        ).outputMode("append")
-    else:
-        writer = (
-            scans.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(_unique_merging_writer(target, ["day", "carrier"], _exception_rows, merge_exceptions))
-        )
+    writer = scans.writeStream.option("checkpointLocation", checkpoint).foreachBatch(closing_writer(counts, closed))
     return _trigger(writer, available_now, interval).start()
+
+
+def exception_counts(spark: SparkSession, counts: str, closed: str) -> DataFrame:
+    """The counts of all closed days as appended, and those so far of open ones."""
+    days = current_state(spark, closed, DAY)
+    known = days.select(*(F.col(c).alias(f"_{c}") for c in DAY))
+    same = F.col("day").eqNullSafe(F.col("_day")) & F.col("carrier").eqNullSafe(F.col("_carrier"))
+    return with_exception_pct(days.unionByName(current_state(spark, counts, DAY).join(known, same, "left_anti")))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from promiselens.operators import risk
 from promiselens.plans import streams
+from promiselens.plans.book import ShipmentBook
+from promiselens.settings import DEFAULT
 from promiselens.sources import LEDGER_SCHEMA, SCANS_SCHEMA
 from promiselens.streaming import ledger as ledger_stream
 from promiselens.streaming import scans as scan_stream
@@ -88,3 +93,43 @@ def test_a_later_call_adds_only_new_files(spark, data_root, scratch_dir):
         assert streams.scan_dedup_stream(spark, f"{scratch_dir}/feed").count() == first + 3
     finally:
         spark.conf.unset("promiselens.output.dir")
+
+
+def test_days_close_once_and_late_files_are_added(spark, data_root, scratch_dir):
+    scans = spark.read.parquet(str(data_root / "sf0.001" / "status_scans.parquet"))
+    cut = scans.select(F.percentile(F.unix_micros("received_ts").cast("double"), 0.5)).first()[0]
+    micros = F.unix_micros("received_ts")
+    parts = [scans.where(micros > cut), scans.where((micros <= cut) & (F.col("scan_id") % 2 == 0)), scans.where((micros <= cut) & (F.col("scan_id") % 2 == 1))]
+    feed, counts, closed = (f"{scratch_dir}/{x}" for x in ("feed", "counts", "closed"))
+    for part in parts:  # the newest scans come first
+        part.coalesce(1).write.mode("append").parquet(feed)
+        stream = read_stream(spark, feed, SCANS_SCHEMA)
+        scan_stream.start_exception_counts(stream, counts, closed, f"{scratch_dir}/ckpt").awaitTermination()
+    unique = scans.toPandas().drop_duplicates("scan_id")
+    unique = unique[unique["received_ts"] - unique["scan_ts"] <= pd.Timedelta(hours=48)]
+    expected = unique.groupby([unique["scan_ts"].dt.date, unique["carrier"].fillna("-")]).size()
+    found = scan_stream.exception_counts(spark, counts, closed).toPandas()
+    assert found.set_index(["day", found["carrier"].fillna("-")])["scans"].to_dict() == expected.to_dict()
+    ended = current_state(spark, closed, scan_stream.DAY).toPandas()["day"]
+    last = scans.agg(F.max("received_ts")).first()[0]
+    assert set(ended) == {day for day in found["day"] if pd.Timestamp(day) + pd.Timedelta(days=3) <= last} != set(found["day"])
+    appended = spark.read.parquet(closed).groupBy("batch_id").count().toPandas()["count"]
+    assert appended.sum() <= 3 * len(ended)
+
+
+def test_alerts_end_when_orders_close(spark, data_root, scratch_dir):
+    book = ShipmentBook(spark, str(data_root / "sf0.001"), replace(DEFAULT, forest_trees=3, medium_risk_score=0.0))
+    models, _ = risk.train_models(book.features, book.settings)
+    tables, target = book.tables, f"{scratch_dir}/alerts"
+    write = ledger_stream.scoring_writer(models, tables.sla_policy, tables.zone_distance, tables.ndr_codes, target, book.settings)
+    opened = spark.createDataFrame(book.latest.where("current_status = 'In-Transit'").select(*LEDGER_SCHEMA.names).limit(6).collect(), LEDGER_SCHEMA)
+    ids = sorted(r.order_id for r in opened.collect())
+    write(opened, 0)
+    assert sorted(r.order_id for r in ledger_stream.open_alerts(spark, target).collect()) == ids
+    newer = F.col("ingest_seq") + 10**9
+    delivered = opened.where(F.col("order_id") == ids[0]).withColumn("current_status", F.lit("Delivered")).withColumn("ingest_seq", newer)
+    for _ in range(2):  # a batch that is repeated after a failure changes nothing
+        write(delivered, 1)
+        assert sorted(r.order_id for r in ledger_stream.open_alerts(spark, target).collect()) == ids[1:]
+    write(opened, 2)  # older versions that come late
+    assert sorted(r.order_id for r in ledger_stream.open_alerts(spark, target).collect()) == ids[1:]
