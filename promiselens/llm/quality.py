@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promiselens.llm.words import IS_SPACE, shingle_hashes, texts, word_hashes
+from promiselens.session import run_dir
+from promiselens.sources.sinks import write_table
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
 RULES = {  # a fault as part of a whole, and the part that is bearable
@@ -139,6 +141,7 @@ def certified_cutoffs(
         .groupBy("stratum", _fault().alias("fault"))
         .agg(F.count_if(F.col("quality") > 0).alias("good"), F.count_if(F.col("quality") <= 0).alias("bad"))
     )
+    found = write_table(found, run_dir(measured.sparkSession, "faults"))  # read twice, but measured once
     whole = Window.partitionBy("stratum")  # at most MAX_FAULT + 1 rows each
     stricter = whole.orderBy(F.desc("fault"))
     sums = found.select(
