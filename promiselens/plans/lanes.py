@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promiselens.operators import scorecards
+from promiselens.operators import forecast, scorecards
 from promiselens.plans.book import ShipmentBook
 from promiselens.plans.outputs import writes
 
@@ -54,3 +54,10 @@ def adherence_by_lane_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def lane_promise_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
     return scorecards.lane_promise_calibration(book.features)
+
+
+@writes()
+def hub_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many open shipments each destination hub will deliver on each of the next seven days."""
+    book = ShipmentBook(spark, data_dir)
+    return forecast.hub_load_forecast(book.features, book.settings)
