@@ -7,7 +7,7 @@ shuffle on ``order_id`` and a sort inside its partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from promiselens.functions import attach_single_row, clean_date, digits_only, sha256_hex, title_case
@@ -188,6 +188,25 @@ def clean_latest(latest: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return latest.select(*cols)
 
 
+def clean_and_count(latest: DataFrame, settings: Settings = DEFAULT) -> tuple[DataFrame, Observation]:
+    """The cleaned shipments, and counts that are taken while they are written.
+
+    The counts are those of ``dq_flag_counts``, but ledger rows without an order id aren't among ``rows_in``.
+    """
+    unparsed = {f"{c}_unparsed": F.col(c).isNotNull() & clean_date(c).isNull() for c in DATE_COLUMNS}
+    counts = Observation()
+    rows_in, rows_out = F.coalesce(F.sum("versions"), F.lit(0)), F.count(F.lit(1))
+    cleaned = clean_latest(latest.withColumns(unparsed), settings).observe(
+        counts,
+        rows_in.alias("rows_in"),
+        rows_out.alias("rows_out"),
+        (rows_in - rows_out).alias("duplicates_removed"),
+        *(F.count_if(F.array_contains(F.split("dq_flags", ";"), flag)).alias(flag) for flag in DQ_FLAGS),
+        *(F.count_if(F.col(c)).alias(c) for c in unparsed),
+    )
+    return cleaned.drop(*unparsed), counts
+
+
 # ---------------------------------------------------------------- data-quality reports
 
 

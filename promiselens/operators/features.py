@@ -85,6 +85,12 @@ def attempt_number_of(settings: Settings = DEFAULT) -> Column:
     )
 
 
+def delivery_flags(status: Column, delivery_date: Column, edd: Column) -> tuple[Column, Column]:
+    """Whether a shipment is delivered, and whether within its promise (never null)."""
+    delivered = F.coalesce(status == "Delivered", F.lit(False))
+    return delivered, delivered & F.coalesce(delivery_date <= edd, F.lit(False))
+
+
 def build_features(
     clean: DataFrame,
     sla_policy: DataFrame,
@@ -155,8 +161,7 @@ def build_features(
 
     status = f("current_status")
     recorded = F.trim(f("carrier"))
-    is_delivered = F.coalesce(status == "Delivered", F.lit(False))
-    edd_met = is_delivered & F.coalesce(f("delivery_date") <= f("edd"), F.lit(False))
+    is_delivered, edd_met = delivery_flags(status, f("delivery_date"), f("edd"))
     transit = F.datediff("delivery_date", "pickup_date")
     df = df.select(
         *[c for c in clean.columns if c != "carrier"],

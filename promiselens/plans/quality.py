@@ -9,7 +9,7 @@ from promiselens.operators import cleaning
 from promiselens.plans.book import ShipmentBook
 from promiselens.plans.outputs import output_dir, writes
 from promiselens.sources import LEDGER_SCHEMA
-from promiselens.sources.sinks import write_table
+from promiselens.sources.sinks import write_record, write_table
 from promiselens.sources.text_files import read_text_files
 
 
@@ -39,15 +39,20 @@ def load_text_exports(spark: SparkSession, csv_path: str, json_path: str, target
     return write_table(loaded[0][0].union(loaded[1][0]), f"{target}/ledger")
 
 
-@writes(
-    returns=(
+def clean_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned shipments, one per order id, without personal data.
+
+    The counts of the cleaning are taken in the same pass and stored beside the table.
+    """
+    book = ShipmentBook(spark, data_dir)
+    path = output_dir(spark, "clean_shipments")
+    cleaned, counts = cleaning.clean_and_count(book.latest, book.settings)
+    table = write_table(cleaned, f"{path}/table")
+    write_record(spark.createDataFrame([counts.get]), f"{path}/counts")
+    return table.select(
         "order_id", "current_status", "payment_mode", "ndr_reason", "customer_pincode", "warehouse_pincode",
         "order_date", "pickup_date", "first_attempt_date", "delivery_date", "edd", "package_amount", "dq_flags",
     )
-)
-def clean_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned shipments, one per order id, without personal data."""
-    return ShipmentBook(spark, data_dir).clean
 
 
 def duplicate_survivors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,3 +38,13 @@ def test_models_of_many_carriers_can_be_stored_and_loaded(spark, data_root, scra
     loaded = risk.RiskModels.load(spark, scratch_dir)
     before, after = (risk.score_shipments(features, m).select("order_id", "edd_risk_score", "ndr_risk_score") for m in (models, loaded))
     assert before.exceptAll(after).count() == 0 and after.count() == features.count()
+
+
+def test_cleaning_counts_are_stored_with_the_table(spark, data_root, scratch_dir):
+    spark.conf.set("promiselens.output.dir", scratch_dir)
+    try:
+        quality.clean_shipments(spark, str(data_root / "odd"))
+    finally:
+        spark.conf.unset("promiselens.output.dir")
+    stored = spark.read.json(f"{scratch_dir}/clean_shipments/counts").first().asDict()
+    assert stored == {r.measure: r.value for r in quality.dq_flag_counts(spark, str(data_root / "odd")).collect()}
