@@ -15,7 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promiselens.functions import pct
+from promiselens.functions.percentiles import percentiles_of_counts
+from promiselens.session import run_dir
 from promiselens.settings import DEFAULT, FINAL_STATUSES, Settings
+from promiselens.sources.sinks import write_table
 
 LATE_HOURS = 48
 _MICROS_PER_HOUR = 3_600_000_000.0
@@ -80,14 +83,28 @@ def scan_transit_times(scans: DataFrame) -> DataFrame:
     trips = per_order.where(
         f("_pickup").isNotNull() & f("_delivered").isNotNull() & (f("_delivered.ts") >= f("_pickup"))
     ).select(f("_delivered.carrier").alias("carrier"), hours_between(f("_pickup"), f("_delivered.ts")).alias("hours"))
-    return trips.groupBy("carrier").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.avg("hours").alias("avg_hours"),
-        F.percentile("hours", 0.9).alias("p90_hours"),
-        F.max("hours").alias("max_hours"),
+    return _spread_of_hours(trips.withColumn("orders", F.lit(1)), ["carrier"], "orders", p90_hours=0.9).select(
+        "carrier", "orders", (F.col("total_hours") / F.col("orders")).alias("avg_hours"), "p90_hours", "max_hours"
     )
 
 
+def _spread_of_hours(rows: DataFrame, keys: list[str], *sums: str, **shares: float) -> DataFrame:
+    """Per group: ``sums`` of columns, rows, total_hours, max_hours, and exact percentiles of ``hours`` by name.
+
+    Equal durations are counted together first, so a carrier or hub with most of the rows is spread over all tasks.
+    """
+    f = F.col
+    counts = rows.groupBy(*keys, "hours").agg(F.count(F.lit(1)).alias("rows"), *(F.sum(c).alias(c) for c in sums))
+    counts = write_table(counts, run_dir(rows.sparkSession, "durations"))
+    totals = counts.groupBy(*keys).agg(
+        F.sum("rows").alias("rows"), F.sum(f("hours") * f("rows")).alias("total_hours"), F.max("hours").alias("max_hours"),
+        *(F.sum(c).alias(c) for c in sums),
+    )
+    found = percentiles_of_counts(counts, keys, "hours", "rows", width=1.0, **shares)
+    same = F.struct(*(totals[k] for k in keys)) == F.struct(*(found[k] for k in keys))  # inside structs, nulls are equal
+    return totals.join(found, same).select(totals["*"], *shares)
+
+
 def hub_dwell_times(scans: DataFrame) -> DataFrame:
     """Hours until a shipment's next scan, summarised per hub and carrier of the earlier scan.
 
@@ -101,12 +118,11 @@ def hub_dwell_times(scans: DataFrame) -> DataFrame:
         .withColumn("hours", hours_between(f("scan_ts"), following))
         .where(f("hours").isNotNull())
     )
-    return dwells.groupBy("hub", "carrier").agg(
-        F.count(F.lit(1)).alias("dwells"),
-        F.count_distinct("order_id").alias("shipments"),
-        F.percentile("hours", 0.5).alias("median_hours"),
-        F.percentile("hours", 0.9).alias("p90_hours"),
-        F.max("hours").alias("max_hours"),
+    # each shipment counts at its first dwell with a hub and carrier; the rows already lie together by order
+    stay = F.row_number().over(Window.partitionBy("order_id", "hub", "carrier").orderBy("scan_ts", "scan_id"))
+    firsts = dwells.withColumn("shipments", (stay == 1).cast("int"))
+    return _spread_of_hours(firsts, ["hub", "carrier"], "shipments", median_hours=0.5, p90_hours=0.9).select(
+        "hub", "carrier", f("rows").alias("dwells"), "shipments", "median_hours", "p90_hours", "max_hours"
     )
 
 
