@@ -47,12 +47,38 @@ def plain_form(url: Column) -> Column:
     return F.concat(F.lit("https://"), site, F.regexp_replace(path(url), "/$", ""), F.when(real != "", F.concat(F.lit("?"), real)).otherwise(""))
 
 
+def without_dots(full_path: Column) -> Column:
+    """A path that begins with a slash, with its ``.`` and ``..`` parts carried out."""
+
+    def step(kept: Column, part: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(part == "..", parent).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+
+    parts = F.split(F.substring(full_path, 2, 1 << 30), "/")
+    ends_in_dots = F.when(full_path.rlike(r"/\.\.?$"), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+    return F.concat(F.lit("/"), F.array_join(F.concat(F.aggregate(parts, F.array().cast("array<string>"), step), ends_in_dots), "/"))
+
+
+def resolved(link: Column, url: Column) -> Column:
+    """The whole URL that a link on the page ``url`` leads to; null for links without a host, such as mail addresses."""
+    site = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    own, rest = F.regexp_extract(link, r"(?s)^([^?#]*)", 1), F.regexp_extract(link, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path(url), r"(?s)^/(.*/)", 1))
+    return (
+        F.when((link == "") | link.startswith("#"), None)
+        .when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .when(link.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), link))
+        .when(link.startswith("?"), F.concat(site, path(url), link))
+        .when(link.startswith("/"), F.concat(site, without_dots(own), rest))
+        .otherwise(F.concat(site, without_dots(F.concat(folder, own)), rest))
+    )
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
-    """Links (url, alias) from redirects, canonical links and spellings; links to relative paths are resolved."""
+    """Links (url, alias) from redirects, canonical links and spellings; relative links are resolved."""
     url, html = F.col("url"), F.coalesce("html", F.lit(""))
-    site = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
-    stated = [F.regexp_extract(html, p, 1) for p in (*CANONICAL, REDIRECT)]
-    full = [F.when(s.startswith("/"), F.concat(site, s)).when(s.contains("://"), s) for s in stated]
+    full = [resolved(F.regexp_extract(html, p, 1), url) for p in (*CANONICAL, REDIRECT)]
     real = pages.where(url.contains("://")).select("url", F.explode(F.array_compact(F.array(*full))).alias("alias")).distinct()
     ends = real.select("url").union(real.select("alias")).union(pages.select("url")).where(url.contains("://")).distinct()
     return real.union(ends.select("url", plain_form(url).alias("alias")))
