@@ -41,17 +41,37 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _ordinal(df: DataFrame, name: str) -> Column:
-    """A number that follows the order of a column; for strings, by their first seven bytes. Null comes first."""
-    if isinstance(df.schema[name].dataType, T.NumericType):
-        return F.coalesce(F.col(name).cast("double"), F.lit(float("-inf")))
-    head = F.substring(F.rpad(F.hex(F.encode(F.col(name).cast("string"), "utf-8")), 14, "0"), 1, 14)
-    return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
+def _free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as it takes to be no column of ``df``."""
+    while name in df.columns:
+        name = f"_{name}"
+    return name
+
+
+def _with_ordinals(df: DataFrame, dimensions: list[str]) -> tuple[DataFrame, list[str]]:
+    """Add a number for each dimension that follows its order; null comes first.
+
+    The distinct values of other than numeric columns are sorted as whole strings and numbered. Spark sends their
+    numbers to every task only if they are few.
+    """
+    names = []
+    for dimension in dimensions:
+        name = _free_name(df, f"{dimension}_ordinal")
+        if isinstance(df.schema[dimension].dataType, T.NumericType):
+            df = df.withColumn(name, F.coalesce(F.col(dimension).cast("double"), F.lit(float("-inf"))))
+        else:
+            text = F.col(dimension).cast("string")
+            value = _free_name(df, "value")
+            values = df.select(text.alias(value)).where(F.col(value).isNotNull()).distinct()
+            df = df.join(number_rows(values, [F.col(value)], name), text == F.col(value), "left").drop(value)
+            df = df.withColumn(name, F.coalesce(F.col(name).cast("double"), F.lit(0.0)))
+        names.append(name)
+    return df, names
 
 
 def on_curve(df: DataFrame, dimensions: list[str], bits: int = BITS) -> DataFrame:
     """Add ``curve``: every dimension is cut at its quantiles over all rows, then indexed."""
-    ordinals = [_ordinal(df, name) for name in dimensions]
+    df, ordinals = _with_ordinals(df.drop("curve"), dimensions)
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
     # a few cut points for each dimension
     cuts = df.agg(*(F.percentile_approx(o, shares, 10_000).alias(f"q{i}") for i, o in enumerate(ordinals))).first()
@@ -61,26 +81,32 @@ def on_curve(df: DataFrame, dimensions: list[str], bits: int = BITS) -> DataFram
         cells = [np.searchsorted(q or [0.0], c.to_numpy(zero_copy_only=False), "right") for q, c in zip(cuts, columns)]
         return pa.array(hilbert_index(np.stack(cells, 1), bits))
 
-    return df.withColumn("curve", place(*ordinals))
+    return df.withColumn("curve", place(*ordinals)).drop(*ordinals)
 
 
 def shard_rows(df: DataFrame, dimensions: list[str], ties: list[str], shards: int) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (from 0 in each shard); shards differ by one row at most.
 
-    ``ties`` orders rows at one place of the curve. Rows that are equal there too may change places.
+    ``ties`` orders rows at one place of the curve. Rows that are equal there too may change places. Columns of
+    ``df`` called curve, shard or slot are replaced.
     """
-    placed = number_rows(on_curve(df, dimensions), [F.col(c) for c in ("curve", *ties)], "place")
+    place = _free_name(df, "place")
+    placed = number_rows(on_curve(df, dimensions), [F.col(c) for c in ("curve", *ties)], place)
     total = placed.count()
-    shard = F.floor((F.col("place") - 1) * shards / F.lit(max(total, 1))).cast("int")
+    shard = F.floor((F.col(place) - 1) * shards / F.lit(max(total, 1))).cast("int")
     first = F.ceil(F.col("shard") * F.lit(total) / shards)
-    return placed.withColumn("shard", shard).withColumn("slot", (F.col("place") - 1 - first).cast("long")).drop("place")
+    return placed.withColumn("shard", shard).withColumn("slot", (F.col(place) - 1 - first).cast("long")).drop(place)
 
 
 def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
-    """Write the documents in the order of their shards and slots, in one folder per shard."""
+    """Write the documents in the order of their shards and slots, in one folder per shard.
+
+    Columns of ``docs`` called shard or slot are replaced.
+    """
     at = placed.select("doc_id", "shard", "slot")
     (
-        docs.join(at, "doc_id")
+        docs.drop("shard", "slot")
+        .join(at, "doc_id")
         .repartitionByRange("shard", "slot")
         .sortWithinPartitions("shard", "slot")
         .write.partitionBy("shard")

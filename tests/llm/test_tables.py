@@ -1,6 +1,7 @@
 """Operators on vectors, URLs, links, shards and token files, against brute force."""
 
 import itertools
+from urllib.parse import urljoin
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -60,6 +61,18 @@ def test_aliases_share_a_verdict_and_permission_wins(spark):
     }
 
 
+def test_relative_links_are_resolved(spark):
+    pages = ["https://a.org", "https://a.org/", "http://a.org/x/y?q=1#top", "https://a.org/x/y/", "https://a.org?q=/z/"]
+    links = [
+        "next.html", "?id=5", "//b.org/p", "/p/../q?x=..", "../up", "../../../far", "./here", "..", ".", "a/./b/../c", "x/", "p?u=http://c.org/",
+        "https://c.org/a/../b",
+    ]
+    none = ["", "#part", "mailto:someone@a.org"]
+    rows = spark.createDataFrame([(p, x) for p in pages for x in links + none], "url string, link string")
+    for r in rows.select("*", url_filters.resolved(F.col("link"), F.col("url")).alias("found")).collect():
+        assert r.found == (None if r.link in none else urljoin(r.url, r.link)), r
+
+
 def test_neighbours_on_the_curve_are_neighbours_in_space():
     for bits, dimensions in ((3, 2), (2, 3)):
         cells = np.array(list(itertools.product(range(1 << bits), repeat=dimensions)))
@@ -79,6 +92,21 @@ def test_shards_differ_by_one_row_and_can_be_written(spark, tmp_path):
     assert sharding.shard_rows(docs.limit(0), ["lang"], ["doc_id"], 4).count() == 0
 
 
+def test_strings_that_begin_alike_are_told_apart(spark):
+    rows = [(i, f"https://site.org/{i % 8}", i, "mine") for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, slot long, place string")
+    placed = sharding.shard_rows(docs, ["source"], ["doc_id"], 8).toPandas()
+    assert (placed.groupby("shard")["source"].nunique() == 1).all()
+    assert set(placed["place"]) == {"mine"} and set(placed["slot"]) == set(range(10))
+
+
+def test_documents_may_have_a_slot_already(spark, tmp_path):
+    docs = spark.createDataFrame([(i, i % 5, 7) for i in range(20)], "doc_id long, size long, slot long")
+    placed = sharding.shard_rows(docs, ["size"], ["doc_id"], 4)
+    sharding.write_shards(docs, placed, str(tmp_path / "shards"))
+    assert set(spark.read.parquet(str(tmp_path / "shards")).toPandas()["slot"]) == set(range(5))
+
+
 def test_token_counts_join_documents_across_blocks(spark, tmp_path):
     rng, expected = np.random.default_rng(2), {}
     for i, size in enumerate((1, 1000, 37, 64)):
