@@ -226,3 +226,22 @@ def open_backlog_history(features: DataFrame, scans: DataFrame, first: dt.date,
         "as_of", "carrier", "opened", "closed", F.sum(f("opened") - f("closed")).over(so_far).alias("open_end"),
         F.sum("past").over(so_far).alias("past_promise"),
     ).where(f("as_of") >= F.lit(first))
+
+
+def missed_deadlines(clean: DataFrame, milestones: DataFrame, now: dt.datetime, pickup_days: int = 2) -> DataFrame:
+    """Pickup and promise deadlines that passed before the awaited scan, with the hours until it came, or until ``now``.
+
+    Pickup is due ``pickup_days`` after the order date, delivery by the end of the promised day. Scans from ``now`` on
+    are left out, and so are shipments without an earlier one. A missing date sets no deadline.
+    """
+    f = F.col
+    at = F.lit(now)
+    due = F.array(
+        F.struct(F.lit("pickup").alias("stage"), F.date_add("order_date", pickup_days).cast("timestamp").alias("deadline"), f("moved_ts").alias("scan")),
+        F.struct(F.lit("promise").alias("stage"), F.date_add("edd", 1).cast("timestamp").alias("deadline"), f("finished_ts").alias("scan")),
+    )
+    scanned = milestones.where(f("first_scan_ts") < at)
+    stages = clean.select("order_id", "order_date", "edd").join(scanned, "order_id").select("order_id", F.inline(due))
+    ended = stages.select("order_id", "stage", "deadline", F.when(f("scan") < at, f("scan")).alias("ended_ts"))
+    missed = ended.where((f("deadline") <= at) & (f("ended_ts").isNull() | (f("ended_ts") >= f("deadline"))))
+    return missed.withColumn("hours_late", hours_between(f("deadline"), F.coalesce("ended_ts", at)))

@@ -131,6 +131,17 @@ def lane_trend(features: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
+def _health() -> Column:
+    """Adherence and the rates of returns, non-delivery reports and losses, weighted into 0 to 100."""
+    f = F.col
+    return (
+        F.lit(0.45) * f("edd_adherence_pct")
+        + F.lit(0.25) * (F.lit(100.0) - f("rto_rate_pct"))
+        + F.lit(0.20) * (F.lit(100.0) - f("ndr_rate_pct"))
+        + F.lit(0.10) * (F.lit(100.0) - f("lost_rate_pct"))
+    )
+
+
 def lane_scorecard(features: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Per-lane volume, adherence, transit, NDR/RTO/lost rates, health score and status."""
     f = F.col
@@ -164,13 +175,7 @@ def lane_scorecard(features: DataFrame, settings: Settings = DEFAULT) -> DataFra
         pct("_cod_met", "_cod_delivered").alias("cod_adherence_pct"),
         pct("_prepaid_met", "_prepaid_delivered").alias("prepaid_adherence_pct"),
     )
-    health = F.bround(
-        F.lit(0.45) * f("edd_adherence_pct")
-        + F.lit(0.25) * (F.lit(100.0) - f("rto_rate_pct"))
-        + F.lit(0.20) * (F.lit(100.0) - f("ndr_rate_pct"))
-        + F.lit(0.10) * (F.lit(100.0) - f("lost_rate_pct")),
-        1,
-    )
+    health = F.bround(_health(), 1)
     trend = lane_trend(features, settings).select(*LANE, "trend_delta")
     scored = scored.withColumn("health_score", health).join(trend, LANE, "left")
     t = _is_true
@@ -364,3 +369,30 @@ def lane_promise_calibration(features: DataFrame) -> DataFrame:
             pct("_within", "delivered").alias("within_promise_pct"),
         )
     )
+
+
+def pincode_area_scorecard(features: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Closed shipments by delivery area: the smallest one around each pincode that has enough of them.
+
+    An area is all pincodes with the same first digits. Shipments are added up per pincode first, so what follows
+    handles a row per pincode, of which there are at most a million. ``assigned`` counts the shipments that have no
+    smaller area; the other figures cover all shipments of the area.
+    """
+    f = F.col
+    sums = ("volume", "delivered", "met", "ndr", "rto", "lost")
+    flags = (f("is_delivered"), f("edd_met"), f("has_ndr"), f("is_rto"), f("is_lost"))
+    pincodes = features.where(~f("is_open") & f("customer_pincode").isNotNull()).groupBy("customer_pincode").agg(
+        F.count(F.lit(1)).alias("volume"), *(_count_if(flag).alias(name) for name, flag in zip(sums[1:], flags))
+    )
+    lengths = F.sequence(F.lit(1), F.length("customer_pincode"))
+    prefixes = pincodes.select("*", F.explode(F.transform(lengths, lambda n: F.substring(f("customer_pincode"), F.lit(1), n))).alias("area"))
+    areas = prefixes.groupBy("area").agg(*(F.sum(c).alias(c) for c in sums)).where(f("volume") >= settings.min_lane_sample)
+    # of the prefixes of one pincode, the longest is the last in order
+    own = prefixes.select("area", "customer_pincode", f("volume").alias("n")).join(areas.select("area"), "area")
+    own = own.groupBy("customer_pincode").agg(F.max("area").alias("area"), F.first("n").alias("n"))
+    assigned = own.groupBy("area").agg(F.sum("n").alias("assigned"))
+    rates = areas.join(assigned, "area").select(
+        "area", "assigned", "volume", "delivered", pct("met", "delivered").alias("edd_adherence_pct"),
+        *(pct(name, "volume").alias(f"{name}_rate_pct") for name in ("ndr", "rto", "lost")),
+    )
+    return rates.withColumn("health_score", _health())

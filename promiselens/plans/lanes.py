@@ -61,3 +61,9 @@ def hub_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many open shipments each destination hub will deliver on each of the next seven days."""
     book = ShipmentBook(spark, data_dir)
     return forecast.hub_load_forecast(book.features, book.settings)
+
+
+@writes()
+def pincode_area_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    book = ShipmentBook(spark, data_dir)
+    return scorecards.pincode_area_scorecard(book.features, book.settings)

@@ -8,13 +8,17 @@ call resumes; otherwise each call starts anew in the shared folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promiselens.operators.scans import missed_deadlines
 from promiselens.plans.book import ShipmentBook
 from promiselens.plans.models import stored_models
 from promiselens.plans.outputs import output_dir
 from promiselens.sources import LEDGER_SCHEMA, SCANS_SCHEMA
+from promiselens.sources.sinks import write_table
 from promiselens.streaming import ledger as ledger_stream
 from promiselens.streaming import scans as scan_stream
 from promiselens.streaming.feeds import current_state, read_stream
@@ -72,3 +76,20 @@ def incremental_open_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     writer = ledger_stream.scoring_writer(models, t.sla_policy, t.zone_distance, t.ndr_codes, f"{base}/alerts", book.settings)
     ledger_stream.start_incremental_scoring(_ledger(book), writer, f"{base}/_checkpoint").awaitTermination()
     return ledger_stream.open_alerts(spark, f"{base}/alerts")
+
+
+def sla_alert_log(
+    spark: SparkSession, data_dir: str, now: dt.datetime = dt.datetime(2026, 3, 6, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Every missed deadline so far; those whose scan is still awaited are stored as active alerts.
+
+    Both tables follow from the stored milestones, so a restart neither loses nor doubles an alert, and a scan that
+    arrives late ends or withdraws one.
+    """
+    book = ShipmentBook(spark, data_dir)
+    base = output_dir(spark, "sla_alerts")
+    scan_stream.start_milestones(_scans(book), f"{base}/milestones", f"{base}/_checkpoint").awaitTermination()
+    milestones = current_state(spark, f"{base}/milestones", ["order_id"])
+    log = write_table(missed_deadlines(book.clean, milestones, now), f"{base}/log")
+    write_table(log.where("ended_ts IS NULL"), f"{base}/active")
+    return log

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from promiselens.functions import pct
 from promiselens.operators.scans import LATE_HOURS, is_late
+from promiselens.settings import FINAL_STATUSES
 from promiselens.sources.sinks import path_exists
 from promiselens.streaming.feeds import current_state, merging_writer, write_unseen, write_version
 
@@ -180,3 +181,29 @@ def exception_counts(spark: SparkSession, counts: str, closed: str) -> DataFrame
     known = days.select(*(F.col(c).alias(f"_{c}") for c in DAY))
     same = F.col("day").eqNullSafe(F.col("_day")) & F.col("carrier").eqNullSafe(F.col("_carrier"))
     return with_exception_pct(days.unionByName(current_state(spark, counts, DAY).join(known, same, "left_anti")))
+
+
+MILESTONES = ("first_scan_ts", "moved_ts", "finished_ts")
+
+
+def _milestone_rows(scans: DataFrame) -> DataFrame:
+    """Per order the times of its first scan, of the first after packing and of the first final one."""
+    status, ts = F.col("status"), F.col("scan_ts")
+    times = (ts, F.when(status != "Order Packed", ts), F.when(status.isin(*FINAL_STATUSES), ts))
+    return scans.groupBy("order_id").agg(*(F.min(time).alias(name) for name, time in zip(MILESTONES, times)))
+
+
+def merge_milestones(rows: DataFrame, previous: DataFrame) -> DataFrame:
+    """The earliest times of both. Repeated scans and the order of arrival change nothing."""
+    both = rows.unionByName(previous.select(*rows.columns))
+    return both.groupBy("order_id").agg(*(F.min(name).alias(name) for name in MILESTONES))
+
+
+def start_milestones(
+    scans: DataFrame, target: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute"
+) -> StreamingQuery:
+    """Keep the milestones of every order up to date at ``target``, late scans included."""
+    writer = scans.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        merging_writer(target, ["order_id"], _milestone_rows, merge_milestones)
+    )
+    return _trigger(writer, available_now, interval).start()
