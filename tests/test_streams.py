@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import replace
 
 import pandas as pd
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from promiselens.operators import risk
+from promiselens.operators.scans import missed_deadlines
 from promiselens.plans import streams
 from promiselens.plans.book import ShipmentBook
 from promiselens.settings import DEFAULT
@@ -133,3 +135,28 @@ def test_alerts_end_when_orders_close(spark, data_root, scratch_dir):
         assert sorted(r.order_id for r in ledger_stream.open_alerts(spark, target).collect()) == ids[1:]
     write(opened, 2)  # older versions that come late
     assert sorted(r.order_id for r in ledger_stream.open_alerts(spark, target).collect()) == ids[1:]
+
+
+def test_late_scans_end_and_withdraw_alerts(spark, scratch_dir):
+    """Orders and scans are made up for the test."""
+    day = lambda n, hour=0: dt.datetime(2026, 2, n, hour, tzinfo=dt.timezone.utc)
+    clean = spark.createDataFrame(
+        [(i, dt.date(2026, 2, 1), dt.date(2026, 2, 5) if i < 4 else None) for i in range(1, 6)], "order_id long, order_date date, edd date"
+    )
+    files = [
+        [(1, 1, "Order Packed", day(1)), (2, 2, "Order Packed", day(1)), (3, 3, "Pickup done", day(2)), (4, 4, "Delivered", day(20))],
+        [(5, 1, "Pickup done", day(3, 6)), (6, 2, "Pickup done", day(2)), (7, 2, "Delivered", day(5)), (8, 3, "RTO", day(6))],
+    ]
+    expected = [  # order 4 has no scan yet, order 5 none at all
+        {(i, stage, None) for i in (1, 2, 3) for stage in ("pickup", "promise")} - {(3, "pickup", None)},
+        {(1, "pickup", 6.0), (1, "promise", None), (3, "promise", 0.0)},
+    ]
+    feed, target = f"{scratch_dir}/feed", f"{scratch_dir}/milestones"
+    for scans, alerts in zip(files, expected):
+        rows = [(scan_id, order_id, status, ts, ts, None, None, None) for scan_id, order_id, status, ts in scans]
+        spark.createDataFrame(rows + rows[:1], SCANS_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+        for _ in range(2):  # a restart without new files changes nothing
+            stream = read_stream(spark, feed, SCANS_SCHEMA)
+            scan_stream.start_milestones(stream, target, f"{scratch_dir}/ckpt").awaitTermination()
+            log = missed_deadlines(clean, current_state(spark, target, ["order_id"]), day(10)).collect()
+            assert {(r.order_id, r.stage, r.hours_late if r.ended_ts else None) for r in log} == alerts and len(log) == len(alerts)
