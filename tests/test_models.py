@@ -6,10 +6,12 @@ import datetime as dt
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from promiselens.operators import risk
 from promiselens.plans.book import ShipmentBook
+from promiselens.settings import DEFAULT
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +116,15 @@ def test_backtest_without_outcomes_to_learn_from(spark, data_root):
     first = book.features.agg(F.min(F.date_trunc("week", "order_date").cast("date"))).first()[0]
     [row] = risk.backtest_outcome_model(book.features, first, first, book.settings).collect()
     assert row.train_rows == 0 and row.test_rows > 0 and row.mean_risk_pct is None and row.auc_not_on_time is None
+
+
+def test_models_score_after_the_session_observed_a_metric(spark):
+    n = F.col("id")
+    numeric = {f"{c}_num": (n % (i + 3)).cast("double") for i, c in enumerate({*risk.OUTCOME_NUMERIC, *risk.NDR_NUMERIC})}
+    labels = {name: (n % 2).cast("double") for name in ("outcome_index", "ndr_label")}
+    rows = spark.range(60).withColumns({f"{c}_cat": F.concat(F.lit("x"), n % 3) for c in risk.CATEGORICAL} | numeric | labels)
+    observed = Observation()
+    rows.observe(observed, F.count("*").alias("rows")).collect()
+    assert observed.get == {"rows": 60}
+    for model in (risk.fit_outcome_model(rows, replace(DEFAULT, forest_trees=3)), risk.fit_ndr_model(rows)):
+        assert len(model.transform(rows).collect()) == 60
