@@ -1,10 +1,13 @@
 """Inputs of unusual size: very long white space, and many documents that begin alike."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from promiselens.llm import near_duplicates, packing
 from promiselens.llm.vocabularies import END_OF_TEXT, LONG_RUN, byte_encoding, token_ids, tokenizer_file
+from promiselens.session import small_batches
 
 
 @pytest.mark.parametrize("after", ["", "word", ".", " x", END_OF_TEXT, END_OF_TEXT + " y"])
@@ -37,3 +40,17 @@ def test_no_link_is_lost_in_a_very_large_node(spark):
     sets = spark.createDataFrame(rows, "doc_id long, tokens binary, nodes binary").repartition(8)
     found = {tuple(sorted(r)) for r in near_duplicates.loose_links(sets, least).collect()}
     assert found == {tuple(sorted(pair)) for pair in twins.tolist()}
+
+
+def test_long_texts_reach_python_workers_in_small_batches(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(column: pa.Array) -> pa.Array:
+        return pa.array([column.nbytes] * len(column), pa.int64())
+
+    def largest() -> int:
+        texts = spark.range(0, 300, 1, 1).select(F.repeat(F.concat(F.lit("word "), "id"), 10_000).alias("text"))
+        return texts.select(batch_bytes("text").alias("size")).agg(F.max("size")).first()[0]
+
+    with small_batches(spark, 1 << 20):
+        assert largest() < 1 << 21
+    assert largest() > 1 << 23
