@@ -62,6 +62,12 @@ def test_feature_importance_sums_to_one(trained, spark):
     assert set(imp["feature"]) == set(risk.CATEGORICAL) | set(risk.OUTCOME_NUMERIC)
 
 
+def test_trees_compare_categories_as_numbers(trained):
+    models, _ = trained
+    nodes = models.outcome.stages[-1].toDebugString
+    assert "(feature 0 <= " in nodes and " in {" not in nodes
+
+
 def test_scores_tiers_and_actions(trained, book):
     models, _ = trained
     scored = risk.score_shipments(book.features, models, book.settings).toPandas()
