@@ -134,3 +134,27 @@ def test_models_score_after_the_session_observed_a_metric(spark):
     assert observed.get == {"rows": 60}
     for model in (risk.fit_outcome_model(rows, replace(DEFAULT, forest_trees=3)), risk.fit_ndr_model(rows)):
         assert len(model.transform(rows).collect()) == 60
+
+
+def test_alike_rows_count_in_full(spark):
+    rows = spark.range(100).select((F.col("id") % 3).alias("a"), F.lit(1.0).alias("b"))
+    found = risk.alike_rows(rows, ["a", "b"], 10).toPandas()
+    assert found.groupby("a")["rows"].sum().to_dict() == {0: 34, 1: 33, 2: 33}
+    assert len(found) == 12 and found["rows"].between(8, 10).all()
+
+
+def test_large_books_learn_from_alike_rows_together(trained, monkeypatch):
+    _, rows = trained
+    monkeypatch.setattr(risk, "LEAST_DRAWS", 1000)
+    model = risk.fit_outcome_model(rows.where("split = 'train'"), replace(DEFAULT, forest_trees=20))
+    assert "package_amount_bin" in model.stages[-2].getInputCols()
+    found = {r.metric: r.value for r in risk.evaluate_outcome(risk.RiskModels(model, None, None, None), rows).collect()}
+    assert found["accuracy"] > 0.5 and found["auc_not_on_time"] > 0.6
+
+
+def test_scores_are_those_of_the_forest(trained):
+    models, rows = trained
+    test = rows.where("split = 'test'")
+    found = {r.order_id: (r.outcome_prediction, list(r._p)) for r in risk._predict_outcome(models.outcome, test).collect()}
+    direct = models.outcome.transform(test).select("order_id", "outcome_prediction", "outcome_probability").collect()
+    assert found == {r.order_id: (r.outcome_prediction, r.outcome_probability.toArray().tolist()) for r in direct}
