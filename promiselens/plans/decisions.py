carrier_watchlist: compute the lane scorecard once

Symptom: the query computed the whole lane scorecard three times, for padding, for weak lanes and for the figures of each row.
Evidence: its plan scanned the cached shipments 17 times; 900,000 ledger rows took 1027 task seconds a GB and 156 MB of shuffle writes.
Fix: the scorecard, one row per lane, is stored and read back, as the carrier mix plan and the daily run do with theirs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1057 -> 829 s, shuffle 1.74 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.03 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 269 -> 235 MB; at 6 GB of input CPU 2257 -> 1824 s, shuffle 8.48 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 25.24 -> 12.10 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1020 -> 844 s, shuffle 1.67 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.01 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 269 -> 235 MB.

@@ -64,7 +64,9 @@ def sustained_carrier_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 @writes(returns=WATCHLIST)
 def carrier_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ShipmentBook(spark, data_dir)
+    # stored, as the watchlist reads it three times
     scorecard = scorecards.lane_scorecard(book.narrow(scorecards.LANE_INPUTS), book.settings)
+    scorecard = write_table(scorecard, run_dir(spark, "lane_scorecard"))
     histogram = padding.transit_histogram(book.narrow(scorecards.LANE_INPUTS))
     recs = padding.padding_recommendations(scorecard, histogram, book.tables.sla_policy, book.settings)
     dominant = scorecards.dominant_carrier(book.narrow(scorecards.LANE_INPUTS))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from catalogue import PLAN_MODULES
-from promiselens.plans import daily, dashboard, lanes, scans
+from promiselens.plans import daily, dashboard, decisions, lanes, scans
 from promiselens.plans.book import ShipmentBook
 
 BATCH_QUERIES = [
@@ -37,6 +37,11 @@ def test_features_read_the_ledger_once_and_only_the_columns_they_need(spark, dat
     assert "SortAggregate" not in plan
 
 
+def test_watchlist_reads_the_shipments_once_for_each_of_its_lane_tables(spark, data_root):
+    watchlist = decisions.carrier_watchlist.__wrapped__(spark, str(data_root / "sf0.001"))
+    assert _plan(watchlist).count("InMemoryTableScan") == 2  # transit days and dominant carriers; the scorecard is stored
+
+
 def test_no_python_udfs_declared_in_library():
     import inspect
 
