ledger_upsert: read the current state without unused columns

Symptom: the query shuffled all 22 columns of the merged table a second time, though it returns six values of each order.
Evidence: 900,000 ledger rows (0.04 GB) wrote 327 MB of shuffle data, 158 MB of them when the current row of each order was picked from a struct of all columns, which Spark can't prune.
Fix: the current row is picked by its rank among the versions of its key, so Spark leaves out unused columns when it reads and shuffles the table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 565 -> 486 s, shuffle 3.25 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.64 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 336 -> 117 MB; at 6 GB of input CPU 2212 -> 1784 s, shuffle 19.60 -> 11.80 GB, spill 3.76 -> 0.00 GB, read 5.58 -> 3.87 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 973 -> 302 MB; with hot keys, at 1 GB of input CPU 554 -> 490 s, shuffle 3.23 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.64 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 336 -> 117 MB.

@@ -9,7 +9,7 @@ files), and the current state of a key is its row in the highest batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,11 +83,12 @@ def current_state(spark: SparkSession, target: str, keys: list[str], before_batc
     """Latest version of every key of a versioned table (the row of its highest batch).
 
     ``before_batch`` ignores versions written by that batch or later, so a
-    replayed batch sees exactly the state it saw the first time.
+    replayed batch sees exactly the state it saw the first time. Columns that the
+    caller doesn't use are neither read nor shuffled.
     """
     versions = spark.read.parquet(target)
     if before_batch is not None:
         versions = versions.where(F.col("batch_id") < before_batch)
     cols = [c for c in versions.columns if c not in keys and c != "batch_id"]
-    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col("_v." + c).alias(c) for c in cols])
+    newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch_id")))
+    return versions.withColumn("_rank", newest).where("_rank = 1").select(*keys, *cols)

@@ -7,6 +7,7 @@ import pytest
 from catalogue import PLAN_MODULES
 from promiselens.plans import daily, dashboard, decisions, lanes, scans
 from promiselens.plans.book import ShipmentBook
+from promiselens.streaming.feeds import current_state, write_version
 
 BATCH_QUERIES = [
     (lanes, "lane_scorecard"), (lanes, "lane_trend"), (dashboard, "cod_remittance_queue"), (dashboard, "kpi_core"),
@@ -42,6 +43,15 @@ def test_watchlist_reads_the_shipments_once_for_each_of_its_lane_tables(spark, d
     assert _plan(watchlist).count("InMemoryTableScan") == 2  # transit days and dominant carriers; the scorecard is stored
 
 
+def test_current_state_reads_only_the_columns_it_returns(spark, scratch_dir):
+    for batch_id, rows in enumerate([[(1, "a", "x"), (None, "b", "x"), (2, None, "x")], [(1, None, "y"), (None, "c", "y"), (3, "d", "y")]]):
+        write_version(spark.createDataFrame(rows, "id long, status string, address string"), batch_id, scratch_dir)
+    state = current_state(spark, scratch_dir, ["id"])
+    assert "address" not in _plan(state.select("id", "status"))
+    assert {tuple(r) for r in state.collect()} == {(1, None, "y"), (None, "c", "y"), (2, None, "x"), (3, "d", "y")}
+    assert current_state(spark, scratch_dir, ["id"], before_batch=1).where("id = 1").first().status == "a"
+
+
 def test_no_python_udfs_declared_in_library():
     import inspect
 
