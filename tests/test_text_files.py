@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
 
 import pytest
@@ -39,6 +40,26 @@ def test_csv_values_survive_in_any_column_order(spark, schema, tmp_path):
     assert sorted(r.record.strip() for r in malformed.collect()) == ['"7"', '"x","bad id",""']
 
 
+def test_csv_columns_are_found_without_a_pass_over_the_text(spark, schema, tmp_path):
+    write_csv(tmp_path / "a.csv", ["id", "text", "at"], [{"id": i, "text": "a", "at": None} for i in range(3)])
+    context = spark.sparkContext
+    context.setJobGroup(str(tmp_path), "reads a CSV file")
+    try:
+        read_text_files(spark, str(tmp_path), schema, "csv")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup(str(tmp_path))) == 1  # the pass that stores the records
+
+
+def test_csv_files_may_be_packed_marked_or_empty(spark, schema, tmp_path):
+    (tmp_path / "a b.csv").write_bytes(b"\xef\xbb\xbfid,text,at\r\n1,a,\r\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"text,at,id\nb,,2\n"))
+    (tmp_path / "c.csv").write_bytes(b"")
+    good, malformed = read_text_files(spark, str(tmp_path), schema, "csv")
+    assert sorted(good.collect()) == [(1, "a", None), (2, "b", None)] and malformed.count() == 0
+
+
 def test_json_lines_keep_malformed_records_apart(spark, schema, tmp_path):
     lines = [json.dumps({"at": "2026-01-02T03:04:05.000006Z", "text": text, "id": i}) for i, text in enumerate(TEXTS)]
     (tmp_path / "a.json").write_text("\n".join([*lines, '{"id": 1, "te', '{"id": "x", "text": "", "at": null}']))
